@@ -31,6 +31,7 @@ BACKFILL_HI = "2025-12-31"
 
 PARAMS = {
     "as_of": AS_OF,
+    "as_of_date": to_date(AS_OF).isoformat(),
     "user_id": USER_ID,
     "product_term": PRODUCT_TERM,
     "user_term": USER_TERM,
