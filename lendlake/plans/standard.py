@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.calc import to_date
-from lendlake.operators import lookups, reports
+from lendlake.operators import lookups, maintenance, quality, records, reports, snapshots
 from lendlake.sources.tables import load_db
 
 # Standard parameters of the queries.
@@ -42,6 +42,9 @@ PARAMS = {
     "day": SUMMARY_DAY,
     "backfill_lo": BACKFILL_LO,
     "backfill_hi": BACKFILL_HI,
+    "snapshot_id": 1000,
+    "snapshot_days": 90,
+    "rotate_as_of": "2025-12-26 18:00:00",
 }
 
 
@@ -221,3 +224,117 @@ def daily_loan_summary_backfill(spark: SparkSession, path: str) -> DataFrame:
 
 def daily_status_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return reports.daily_status_snapshot(_db(spark, path, "users", "products", "loans", "settings"), to_date(AS_OF))
+
+
+# ---- Maintenance jobs (their result rows; the run_* functions write after-images) ----
+
+RETENTION_AS_OF = AS_OF
+SNAPSHOT_ID = 1000
+SNAPSHOT_RETENTION_DAYS = 90
+# A day on which the automatic snapshot run did not happen, so the rotation has work.
+ROTATE_AS_OF = "2025-12-26 18:00:00"
+
+
+def decrement_lent_stock(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.decrement_lent_stock(_db(spark, path, "products", "loans"))
+
+
+def expire_reservations(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.expire_reservations(_db(spark, path, "reservations"), AS_OF)
+
+
+def overdue_sweep(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.overdue_sweep(_db(spark, path, "loans"), AS_OF)
+
+
+def retention_purge(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.retention_purge(
+        _db(spark, path, "audit_log", "loan_history", "notifications", "reservations"), RETENTION_AS_OF
+    )
+
+
+def recent_rows_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.recent_rows_snapshot(_db(spark, path, "loans"), AS_OF)
+
+
+def table_census(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.table_census(_db(spark, path), SNAPSHOT_ID)
+
+
+def export_pending_changes(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.export_pending_changes(_db(spark, path, "incremental_backup").incremental_backup)
+
+
+def snapshot_age_report(spark: SparkSession, path: str) -> DataFrame:
+    return snapshots.snapshot_age_report(_db(spark, path, "backup_history").backup_history, AS_OF)
+
+
+def snapshot_size_metrics(spark: SparkSession, path: str) -> DataFrame:
+    return snapshots.snapshot_size_metrics(_db(spark, path, "backup_history").backup_history)
+
+
+def snapshot_retention(spark: SparkSession, path: str) -> DataFrame:
+    db = _db(spark, path, "backup_history", "incremental_backup")
+    return snapshots.snapshot_retention(db.backup_history, db.incremental_backup, AS_OF, SNAPSHOT_RETENTION_DAYS)
+
+
+def rotate_daily_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    return snapshots.rotate_daily_snapshots(_db(spark, path, "backup_history").backup_history, ROTATE_AS_OF)
+
+
+# ---- Constraint gates ----------------------------------------------------------------
+
+
+def validate_users(spark: SparkSession, path: str) -> DataFrame:
+    return quality.validate_users(_db(spark, path, "users").users).verdicts
+
+
+def validate_products(spark: SparkSession, path: str) -> DataFrame:
+    return quality.validate_products(_db(spark, path, "products").products).verdicts
+
+
+def validate_loans(spark: SparkSession, path: str) -> DataFrame:
+    db = _db(spark, path, "loans", "users", "products")
+    return quality.validate_loans(db.loans, db.users, db.products).verdicts
+
+
+def validate_reservations(spark: SparkSession, path: str) -> DataFrame:
+    db = _db(spark, path, "reservations", "users", "products")
+    return quality.validate_reservations(db.reservations, db.users, db.products).verdicts
+
+
+def typed_settings(spark: SparkSession, path: str) -> DataFrame:
+    return quality.typed_settings(_db(spark, path, "settings").settings)
+
+
+def ingest_loan_history(spark: SparkSession, path: str) -> DataFrame:
+    db = _db(spark, path, "loan_history", "loans")
+    return quality.ingest_loan_history(db.loan_history, db.loans)
+
+
+# ---- Record images -------------------------------------------------------------------
+
+
+def decode_product_images(spark: SparkSession, path: str) -> DataFrame:
+    return records.decode_product_images(_db(spark, path, "audit_log").audit_log)
+
+
+def decode_user_images(spark: SparkSession, path: str) -> DataFrame:
+    return records.decode_user_images(_db(spark, path, "audit_log").audit_log)
+
+
+def decode_loan_images(spark: SparkSession, path: str) -> DataFrame:
+    return records.decode_loan_images(_db(spark, path, "audit_log").audit_log)
+
+
+def encode_app_records(spark: SparkSession, path: str) -> DataFrame:
+    db = _db(spark, path, "products", "users", "loans")
+    return records.encode_app_records(db.products, db.users, db.loans)
+
+
+def capture_product_changes(spark: SparkSession, path: str) -> DataFrame:
+    return records.capture_product_changes(_db(spark, path, "audit_log").audit_log)
+
+
+def capture_user_changes(spark: SparkSession, path: str) -> DataFrame:
+    return records.capture_user_changes(_db(spark, path, "audit_log").audit_log)
