@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.calc import to_date
-from lendlake.operators import lookups, maintenance, quality, records, reports, snapshots
+from lendlake.operators import desk, lookups, maintenance, quality, records, reports, snapshots
 from lendlake.sources.tables import load_db
 
 # Standard parameters of the queries.
@@ -338,3 +338,24 @@ def capture_product_changes(spark: SparkSession, path: str) -> DataFrame:
 
 def capture_user_changes(spark: SparkSession, path: str) -> DataFrame:
     return records.capture_user_changes(_db(spark, path, "audit_log").audit_log)
+
+
+# ---- Front-desk requests ---------------------------------------------------------------
+
+DESK_TABLES = ("desk_requests", "users", "products", "loans", "settings")
+
+
+def admit_loan_requests(spark: SparkSession, path: str) -> DataFrame:
+    return desk.admit_loan_requests(_db(spark, path, *DESK_TABLES))
+
+
+def process_loan_returns(spark: SparkSession, path: str) -> DataFrame:
+    return desk.process_loan_returns(_db(spark, path, *DESK_TABLES))
+
+
+def apply_stock_adjustments(spark: SparkSession, path: str) -> DataFrame:
+    return desk.apply_stock_adjustments(_db(spark, path, *DESK_TABLES))
+
+
+def replay_desk_requests(spark: SparkSession, path: str) -> DataFrame:
+    return desk.replay_desk_requests(_db(spark, path, *DESK_TABLES))
