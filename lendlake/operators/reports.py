@@ -151,18 +151,19 @@ def top_categories(db: Db, n: int = 5) -> DataFrame:
     )
 
 
-def top_categories_approx(db: Db, n: int = 5, rsd: float = 0.01) -> DataFrame:
-    """Top n categories by loans with a HyperLogLog++ estimate of distinct borrowers.
+def top_categories_approx(db: Db, n: int = 5, lg_k: int = 12) -> DataFrame:
+    """Top n categories by loans with an HLL sketch estimate of distinct borrowers.
 
-    The sketch keeps a fixed number of registers per category instead of the
-    set of users, so its memory does not grow with the data.
+    The sketch (DataSketches HLL, 2^lg_k buckets) keeps at most a few kilobytes
+    per category instead of the set of users, so its memory does not grow with
+    the data; sketches from partial aggregates merge exactly.
     """
     return (
         _category_loans(db)
         .groupBy("category")
         .agg(
             F.count(F.lit(1)).alias("loan_count"),
-            F.approx_count_distinct("user_id", rsd).cast("double").alias("unique_users_est"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("unique_users_est"),
         )
         .orderBy(F.col("loan_count").desc(), F.col("category").asc())
         .limit(n)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.functions.calc import to_date
 from lendlake.operators import desk, lookups, maintenance, quality, records, reports, snapshots
 from lendlake.sources.tables import load_db
+from lendlake.streaming import alerts, counters, summaries
 
 # Standard parameters of the queries.
 AS_OF = "2025-12-31 18:00:00"
@@ -359,3 +360,26 @@ def apply_stock_adjustments(spark: SparkSession, path: str) -> DataFrame:
 
 def replay_desk_requests(spark: SparkSession, path: str) -> DataFrame:
     return desk.replay_desk_requests(_db(spark, path, *DESK_TABLES))
+
+
+# ---- Stream jobs, evaluated over the tables as they are now ---------------------------
+# The streaming runs (lendlake.streaming) give the same rows once caught up.
+
+
+def stock_alerts_stream(spark: SparkSession, path: str) -> DataFrame:
+    db = _db(spark, path, "incremental_backup", "settings", "users")
+    return alerts.stock_alerts(db.incremental_backup, db.settings, db.users)
+
+
+def daily_loan_summary_stream(spark: SparkSession, path: str) -> DataFrame:
+    db = _db(spark, path, "loans", "products")
+    return summaries.daily_loan_summary_all(db.loans, db.products)
+
+
+def daily_loan_summary_approx(spark: SparkSession, path: str) -> DataFrame:
+    db = _db(spark, path, "loans", "products")
+    return summaries.daily_loan_summary_approx(db.loans, db.products)
+
+
+def reading_counters_stream(spark: SparkSession, path: str) -> DataFrame:
+    return counters.reading_counters(_db(spark, path, "reading_events").reading_events)
