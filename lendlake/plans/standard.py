@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.calc import to_date
 from lendlake.operators import desk, lookups, maintenance, quality, records, reports, snapshots
+from lendlake.plans import jobs
 from lendlake.sources.tables import load_db
 from lendlake.streaming import alerts, counters, summaries
 
@@ -383,3 +384,22 @@ def daily_loan_summary_approx(spark: SparkSession, path: str) -> DataFrame:
 
 def reading_counters_stream(spark: SparkSession, path: str) -> DataFrame:
     return counters.reading_counters(_db(spark, path, "reading_events").reading_events)
+
+
+# ---- Composite runs (their reports; lendlake.plans.jobs performs the writes) ---------------
+
+DESK_DAY = "2026-01-01"
+
+
+def nightly_maintenance(spark: SparkSession, path: str) -> DataFrame:
+    db = _db(spark, path, "audit_log", "loan_history", "notifications", "reservations", "users", "products",
+             "loans", "settings")
+    return jobs.nightly_maintenance_report(db, AS_OF)
+
+
+def create_full_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.create_full_snapshot_report(_db(spark, path), AS_OF)
+
+
+def desk_day_close(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.desk_day_close_report(_db(spark, path, *DESK_TABLES, "notifications", "loan_history"), DESK_DAY)
