@@ -41,7 +41,8 @@ def pct(n, d, places: int = 2) -> Column:
 
 def pct_text(n, d) -> Column:
     """Percentage with two decimals and a trailing '%', null when d is 0 or null."""
-    return F.format_string("%.2f%%", pct(n, d))
+    p = pct(n, d)
+    return F.when(p.isNotNull(), F.format_string("%.2f%%", p))
 
 
 def share_tenths_text(n, d) -> Column:
