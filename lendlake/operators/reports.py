@@ -271,23 +271,32 @@ WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 def usage_calendar(db: Db) -> DataFrame:
     """Loans by weekday x hour with weekday subtotals and a grand total (a ROLLUP), and shares.
 
-    The grand total comes out of the rollup itself, so the share needs no second
-    scan; the window that spreads it runs over at most 7 * 25 + 1 cells.
+    The detail and subtotal cells come from one rollup; the grand total comes
+    from a plain count, which also gives a row (0 loans) on an empty table. The
+    total is one row and is joined to the at most 7 * 25 cells by broadcast.
     """
+    dated = db.loans.where(F.col("loan_date").isNotNull()).select(
+        F.date_format("loan_date", "EEEE").alias("weekday"), F.hour("loan_date").alias("hour")
+    )
     cells = (
-        db.loans.where(F.col("loan_date").isNotNull())
-        .select(F.date_format("loan_date", "EEEE").alias("weekday"), F.hour("loan_date").alias("hour"))
-        .rollup("weekday", "hour")
+        dated.rollup("weekday", "hour")
         .agg(F.count(F.lit(1)).alias("loans"), F.grouping_id().alias("level"))
+        .where(F.col("level") < 3)
+    )
+    total = dated.agg(F.count(F.lit(1)).alias("loans"))
+    grand = total.select(
+        F.lit(None).cast("string").alias("weekday"), F.lit(None).cast("int").alias("hour"), "loans",
+        F.lit(3).alias("level"),
     )
-    everything = Window.partitionBy()
-    total = F.max(F.when(F.col("level") == 3, F.col("loans"))).over(everything)
     order = F.array_position(F.array(*[F.lit(d) for d in WEEKDAYS]), F.col("weekday"))
     return (
-        cells.withColumn("share", pct(F.col("loans"), total))
+        cells.select("weekday", F.col("hour").cast("int").alias("hour"), "loans", "level")
+        .unionByName(grand)
+        .crossJoin(F.broadcast(total.withColumnRenamed("loans", "_total")))
+        .withColumn("share", pct(F.col("loans"), F.col("_total")))
         .withColumn("_day", F.when(F.col("level") == 3, 0).otherwise(order))
         .orderBy("_day", F.col("hour").asc_nulls_first())
-        .select("weekday", F.col("hour").cast("int").alias("hour"), "loans", "share")
+        .select("weekday", "hour", "loans", "share")
     )
 
 
