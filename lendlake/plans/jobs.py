@@ -129,7 +129,7 @@ def run_gate(gate: quality.Gate, table: str, out_root: str) -> DataFrame:
     """Write a constraint gate: accepted rows as the clean table, the rest with reasons."""
     write_version(gate.accepted, out_root, table)
     write_version(gate.rejected, out_root, f"{table}_quarantine")
-    return gate.verdicts
+    return gate.results
 
 
 def run_critical_extract(db: Db, out_root: str) -> dict[str, str]:

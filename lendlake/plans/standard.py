@@ -288,21 +288,21 @@ def rotate_daily_snapshots(spark: SparkSession, path: str) -> DataFrame:
 
 
 def validate_users(spark: SparkSession, path: str) -> DataFrame:
-    return quality.validate_users(_db(spark, path, "users").users).verdicts
+    return quality.validate_users(_db(spark, path, "users").users).results
 
 
 def validate_products(spark: SparkSession, path: str) -> DataFrame:
-    return quality.validate_products(_db(spark, path, "products").products).verdicts
+    return quality.validate_products(_db(spark, path, "products").products).results
 
 
 def validate_loans(spark: SparkSession, path: str) -> DataFrame:
     db = _db(spark, path, "loans", "users", "products")
-    return quality.validate_loans(db.loans, db.users, db.products).verdicts
+    return quality.validate_loans(db.loans, db.users, db.products).results
 
 
 def validate_reservations(spark: SparkSession, path: str) -> DataFrame:
     db = _db(spark, path, "reservations", "users", "products")
-    return quality.validate_reservations(db.reservations, db.users, db.products).verdicts
+    return quality.validate_reservations(db.reservations, db.users, db.products).results
 
 
 def typed_settings(spark: SparkSession, path: str) -> DataFrame:

@@ -180,7 +180,7 @@ def test_validate_users_duplicates_ignore_case_accents_and_trailing_spaces(spark
         {"id": 4, "full_name": "Beto", "email": "", "role": "admin", "student_code": None},
         {"id": 5, "full_name": "Caro", "email": None, "role": None, "student_code": None},
     ]
-    got = {r.id: r.reasons for r in quality.validate_users(frame(spark, "users", users)).verdicts.collect()}
+    got = {r.id: r.reasons for r in quality.validate_users(frame(spark, "users", users)).results.collect()}
     assert got[1] == ["dup_email", "dup_student_code"]
     assert got[2] == ["dup_email"]
     assert got[3] == ["null_full_name", "bad_email", "bad_role", "dup_student_code"]
