@@ -226,7 +226,10 @@ def top_products_month(db: Db, as_of: TimeLike, n: int = 10) -> DataFrame:
         db.products.where(F.col("is_active"))
         .select("id", "name", "category", "stock")
         .join(counts, "id")
-        .withColumn("usage_rate", pct(F.col("loans_this_month"), F.greatest(F.col("stock"), F.lit(1))))
+        .withColumn(
+            "usage_rate",
+            F.when(F.col("stock").isNotNull(), pct(F.col("loans_this_month"), F.greatest(F.col("stock"), F.lit(1)))),
+        )
         .orderBy(F.col("loans_this_month").desc(), F.col("id").asc())
         .limit(n)
     )

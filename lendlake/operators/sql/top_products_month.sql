@@ -10,7 +10,7 @@ c AS (
   FROM loans l, m GROUP BY l.product_id)
 SELECT p.id, p.name, p.category, p.stock, CAST(c.this_m AS BIGINT) AS loans_this_month,
        CAST(c.prev_m AS BIGINT) AS loans_prev_month,
-       CASE WHEN greatest(p.stock, 1) <> 0 THEN CAST(sign(c.this_m) * sign(greatest(p.stock, 1)) *
+       CASE WHEN p.stock IS NOT NULL THEN CAST(sign(c.this_m) * sign(greatest(p.stock, 1)) *
          ((abs(c.this_m) * 20000 + abs(greatest(p.stock, 1))) // (2 * abs(greatest(p.stock, 1)))) AS DOUBLE) / 100 END
          AS usage_rate
 FROM products p JOIN c ON c.product_id = p.id

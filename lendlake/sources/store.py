@@ -98,13 +98,22 @@ def checkpoint_dir(spark: SparkSession) -> Optional[str]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df``: a reliable checkpoint in the shared checkpoint folder.
-
-    Without a configured checkpoint folder the frame is persisted instead
-    (memory, spilling to disk); lost blocks are then recomputed from lineage.
+    """Cut the lineage of ``df`` by writing it as Parquet in the shared checkpoint folder.
+
+    The frame is read back from the written files, so later plans start from a
+    plain scan whose size statistics are the files' size. (An RDD checkpoint
+    would keep the estimate of the original plan, and iterative jobs that join
+    such frames round after round make the optimizer's size arithmetic grow
+    without bound.) Without a configured checkpoint folder the frame is
+    persisted instead (memory, spilling to disk); lost blocks are then
+    recomputed from lineage.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
+        path = f"{folder.rstrip('/')}/lendlake-frames/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     kept = df.persist()
     kept.count()
     return kept

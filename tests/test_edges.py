@@ -195,3 +195,21 @@ def test_empty_tables_give_null_ratios(spark):
                     "active_borrowers_30d": "0", "active_stock_share": None}
     assert reports.usage_calendar(db).collect()[0].share is None
     assert {r.role for r in reports.role_share(db).collect()} == set()
+
+
+def test_top_products_month_edges(spark):
+    products = [
+        {"id": 1, "name": "a", "category": "A", "stock": 0, "qr_code": "q1", "is_active": True},
+        {"id": 2, "name": "b", "category": "A", "stock": None, "qr_code": "q2", "is_active": True},
+        {"id": 3, "name": "c", "category": "A", "stock": 3, "qr_code": "q3", "is_active": True},
+        {"id": 4, "name": "d", "category": "A", "stock": 3, "qr_code": "q4", "is_active": False},
+    ]
+    dates = {1: ["2025-12-01 00:00", "2025-11-30 23:59"], 2: ["2025-12-31 23:00"], 3: ["2025-11-05 10:00"],
+             4: ["2025-12-02 10:00"]}
+    loans = [
+        {"id": 10 * pid + i, "user_id": 1, "product_id": pid, "loan_date": ts(d)}
+        for pid, ds in dates.items() for i, d in enumerate(ds)
+    ]
+    got = {r.id: (r.loans_this_month, r.loans_prev_month, r.usage_rate) for r in
+           reports.top_products_month(db_of(spark, products=products, loans=loans), "2025-12-31 18:00").collect()}
+    assert got == {1: (1, 1, 100.0), 2: (1, 0, None)}
