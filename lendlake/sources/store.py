@@ -97,6 +97,25 @@ def checkpoint_dir(spark: SparkSession) -> Optional[str]:
     return None
 
 
+_written: list[str] = []
+
+
+def written_count() -> int:
+    """How many frames :func:`materialize` has written in this process so far."""
+    return len(_written)
+
+
+def remove_written(spark: SparkSession, since: int, keep: int = 0) -> None:
+    """Delete frames that :func:`materialize` wrote in this run after the first ``since``
+    ones, except the last ``keep`` of them. Only folders this process wrote are removed;
+    meant for one iterative job at a time on the session's driver thread."""
+    end = len(_written) - keep
+    for path in _written[since:end]:
+        fs, p = _fs(spark, path)
+        fs.delete(p, True)
+    del _written[since:end]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by writing it as Parquet in the shared checkpoint folder.
 
@@ -113,6 +132,7 @@ def materialize(df: DataFrame) -> DataFrame:
     if folder:
         path = f"{folder.rstrip('/')}/lendlake-frames/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
+        _written.append(path)
         return spark.read.schema(df.schema).parquet(path)
     kept = df.persist()
     kept.count()
