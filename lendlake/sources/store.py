@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import tempfile
 import uuid
 from typing import Optional
 
@@ -78,23 +79,33 @@ def write_version(df: DataFrame, root: str, table: str, partition_by: Optional[l
 
 
 def write_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` to ``path`` unless something is already there; True when written."""
-    if _exists(df.sparkSession, path):
+    """Write ``df`` as the first version under ``path`` unless a finished one is there; True when written.
+
+    An interrupted write leaves an uncommitted version, which does not count.
+    """
+    root, table = os.path.split(path.rstrip("/"))
+    if current_version(df.sparkSession, root, table) is not None:
         return False
-    df.write.mode("ignore").parquet(path)
+    write_version(df, root, table)
     return True
 
 
-def checkpoint_dir(spark: SparkSession) -> Optional[str]:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    set_dir = spark.sparkContext.getCheckpointDir()
-    if set_dir:
-        return set_dir
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for frames that cut lineage, as ``spark.checkpoint.dir`` names it.
+
+    A session on one machine may leave it unset and gets a fresh temporary
+    folder. On a cluster such a folder would be invisible to the other
+    machines, so there the setting is required.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named:
+            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            named = tempfile.mkdtemp(prefix="lendlake-checkpoints-")
+        context.setCheckpointDir(named)
+    return context.getCheckpointDir()
 
 
 _written: list[str] = []
@@ -123,20 +134,13 @@ def materialize(df: DataFrame) -> DataFrame:
     plain scan whose size statistics are the files' size. (An RDD checkpoint
     would keep the estimate of the original plan, and iterative jobs that join
     such frames round after round make the optimizer's size arithmetic grow
-    without bound.) Without a configured checkpoint folder the frame is
-    persisted instead (memory, spilling to disk); lost blocks are then
-    recomputed from lineage.
+    without bound.)
     """
     spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder:
-        path = f"{folder.rstrip('/')}/lendlake-frames/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        _written.append(path)
-        return spark.read.schema(df.schema).parquet(path)
-    kept = df.persist()
-    kept.count()
-    return kept
+    path = f"{checkpoint_dir(spark).rstrip('/')}/lendlake-frames/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    _written.append(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def upsert(target: Optional[DataFrame], delta: DataFrame, keys: list[str]) -> DataFrame:
@@ -164,7 +168,3 @@ def upsert_partitions(spark: SparkSession, root: str, table: str, delta: DataFra
     untouched = old.join(F.broadcast(touched), partition_col, "left_anti")
     merged = upsert(old_touched.select(*delta.columns), delta, keys)
     return write_version(untouched.select(*delta.columns).unionByName(merged), root, table, [partition_col])
-
-
-def run_id() -> str:
-    return uuid.uuid4().hex[:12]
