@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,17 +61,27 @@ class Shingler:
             self.powers = np.cumprod(np.r_[np.uint64(1), np.full(size, BASE, np.uint64)])
             self.inverses = np.cumprod(np.r_[np.uint64(1), np.full(size, INVERSE, np.uint64)])
         inside = (raw != 32) & ((raw < 9) | (raw > 13))
-        edges = np.flatnonzero(np.diff(np.r_[False, inside, False]))
+        bounds = np.zeros(len(raw) + 2, dtype=bool)
+        bounds[1:-1] = inside
+        edges = np.flatnonzero(bounds[1:] != bounds[:-1])
         starts, ends = edges[::2], edges[1::2]
         if not len(starts):
             return np.empty(0, np.uint64)
-        sums = np.r_[np.uint64(0), np.cumsum(BYTE_CODES[raw] * self.powers[: len(raw)])]
+        sums = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum(BYTE_CODES[raw] * self.powers[: len(raw)], out=sums[1:])
         words = _mixed((sums[ends] - sums[starts]) * self.inverses[starts])
         size = min(self.words, len(words))
         shingles = np.full(len(words) - size + 1, size, np.uint64)
         for k in range(size):
             shingles = _mixed(shingles + words[k : len(words) - size + 1 + k] * PLACE_CODES[k % 16])
-        return np.unique(shingles)
+        shingles.sort()
+        first = np.ones(len(shingles), dtype=bool)
+        np.not_equal(shingles[1:], shingles[:-1], out=first[1:])
+        return shingles[first]
+
+
+def _name(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
 def _histogram(shingles: np.ndarray) -> bytes:
@@ -111,17 +122,19 @@ class _Links:
         return pa.RecordBatch.from_arrays([pa.array([p[k] for p in new], pa.binary()) for k in (0, 1)], ["a", "b"])
 
 
-def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
-    """Rows that follow each other with the same ``key``."""
-    rows: list[dict] = []
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches that hold whole cells, and where each cell starts and the last one ends; rows come sorted by ``cell``."""
+    rest = None
     for batch in batches:
-        for row in batch.to_pylist():
-            if rows and rows[0][key] != row[key]:
-                yield rows
-                rows = []
-            rows.append(row)
-    if rows:
-        yield rows
+        batch = pa.concat_batches([rest, batch]) if rest is not None else batch
+        cells = batch.column("cell").to_numpy()
+        starts = np.flatnonzero(np.r_[len(cells) > 0, cells[1:] != cells[:-1]])
+        if len(starts):
+            rest = batch.slice(starts[-1])
+            if len(starts) > 1:
+                yield batch.slice(0, starts[-1]), starts
+    if rest is not None:
+        yield rest, np.array([0, len(rest)])
 
 
 def _in_cells(rows: DataFrame, key: str, total: str, block: int) -> DataFrame:
@@ -130,7 +143,7 @@ def _in_cells(rows: DataFrame, key: str, total: str, block: int) -> DataFrame:
     own = F.pmod(F.xxhash64("class"), blocks).cast("int")
     cells = F.transform(F.sequence(F.lit(0), blocks - 1), lambda j: F.struct(
         F.col(key), F.least(own, j).alias("low"), F.greatest(own, j).alias("high")))
-    return rows.select("*", F.explode(cells).alias("cell")).repartition("cell").sortWithinPartitions("cell")
+    return rows.select("*", F.explode(cells).alias("of")).withColumn("cell", F.xxhash64("of")).repartition("cell").sortWithinPartitions("cell")
 
 
 def _profiles(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
@@ -144,14 +157,11 @@ def _profiles(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
             found = []
             for text in batch.column(1):
                 shingles = shingler(text.as_py() or "")
-                found.append((hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), len(shingles),
+                found.append((_name(shingles), len(shingles),
                               _histogram(shingles)))
                 if hash(found[-1][0]) not in seen:
                     seen.add(hash(found[-1][0]))
-                    counts += np.bincount((shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64),
-                                          minlength=len(counts)) if len(shingles) > 5_000 else 0
-                    if len(shingles) <= 5_000:
-                        np.add.at(counts, (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), 1)
+                    np.add.at(counts, (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), 1)
             none = [None] * len(found)
             columns = [batch.column(0), *zip(*found), none, none] if found else [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
@@ -208,7 +218,7 @@ def _candidates(docs: DataFrame, profiles: DataFrame, counts: np.ndarray, words:
             found = []
             for text in batch.column(0):
                 shingles = shingler(text.as_py() or "")
-                name = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+                name = _name(shingles)
                 if len(shingles) and hash(name) not in seen:
                     seen.add(hash(name))
                     found.append((name, *choose_prefix(shingles, shared.value, usual, percent)))
@@ -230,19 +240,23 @@ def _candidates(docs: DataFrame, profiles: DataFrame, counts: np.ndarray, words:
 
     def search(batches):
         links = _Links()
-        for rows in _groups(batches, "cell"):
-            rows.sort(key=lambda r: r["n"])
-            sizes = np.array([r["n"] for r in rows])
-            histograms = np.frombuffer(b"".join(r["histogram"] for r in rows), np.uint8).reshape(len(rows), -1)
-            histograms = histograms.astype(np.int16)
-            prefixes = [set(r["prefix"]) for r in rows]
-            for i, row in enumerate(rows[:-1]):
-                end = np.searchsorted(sizes, row["n"] * 100 // percent, side="right")
-                for j in _similar(sizes[:end], histograms[:end], i, percent).tolist():
-                    if links.root(row["class"]) != links.root(rows[j]["class"]) and len(
-                        prefixes[i] & prefixes[j]
-                    ) >= min(row["least"], rows[j]["least"]):
-                        links.add(row["class"], rows[j]["class"])
+        for batch, starts in _groups(batches):
+            names, sizes, least = (batch.column(c).to_pylist() for c in ("class", "n", "least"))
+            all_histograms = np.frombuffer(b"".join(batch.column("histogram").to_pylist()), np.uint8)
+            all_histograms = all_histograms.reshape(len(names), -1)
+            prefixes = batch.column("prefix")
+            for start, end in zip(starts.tolist(), starts[1:].tolist()):
+                rows = sorted(range(start, end), key=sizes.__getitem__)
+                n, histograms = np.array([sizes[r] for r in rows]), all_histograms[rows].astype(np.int16)
+                prefix = lru_cache(maxsize=None)(lambda r: set(prefixes[r].values.to_numpy().tolist()))
+                for i, row in enumerate(rows[:-1]):
+                    within = np.searchsorted(n, sizes[row] * 100 // percent, side="right")
+                    for j in _similar(n[:within], histograms[:within], i, percent).tolist():
+                        other = rows[j]
+                        if links.root(names[row]) != links.root(names[other]) and len(
+                            prefix(row) & prefix(other)
+                        ) >= min(least[row], least[other]):
+                            links.add(names[row], names[other])
             if len(links.new) > 10_000:
                 yield links.take()
         yield links.take()
@@ -262,12 +276,13 @@ def _verified(docs: DataFrame, profiles: DataFrame, families: DataFrame, words:
 
     def verify(batches):
         shingler, links = Shingler(words), _Links()
-        for rows in _groups(batches, "cell"):
+        cells = (batch.slice(a, b - a) for batch, starts in _groups(batches) for a, b in zip(starts, starts[1:]))
+        for cell in cells:
             sets = {}
-            for row in rows:  # an identifier may occur on other texts too
-                shingles = shingler(row["text"] or "")
-                if hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() == row["class"]:
-                    sets[row["class"]] = shingles
+            for name, text in zip(cell.column("class").to_pylist(), cell.column("text")):
+                shingles = shingler(text.as_py() or "")
+                if _name(shingles) == name:  # an identifier may occur on other texts too
+                    sets[name] = shingles
             names = sorted(sets, key=lambda c: len(sets[c]))
             sizes = np.array([len(sets[c]) for c in names])
             histograms = np.frombuffer(b"".join(_histogram(sets[c]) for c in names), np.uint8)
