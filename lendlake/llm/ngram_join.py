@@ -221,22 +221,24 @@ def _candidates(docs: DataFrame, profiles: DataFrame, counts: np.ndarray, words:
                 name = _name(shingles)
                 if len(shingles) and hash(name) not in seen:
                     seen.add(hash(name))
-                    found.append((name, *choose_prefix(shingles, shared.value, usual, percent)))
+                    found.append((name, *choose_prefix(shingles, shared.value, usual, percent), len(shingles)))
             sizes = [len(f[1]) for f in found]
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([np.empty(0, np.int64), *(f[1] for f in found)])),
                 pa.array([f[0] for f in found], pa.binary()).take(pa.array(np.repeat(np.arange(len(found)), sizes))),
                 pa.array(np.repeat(np.array([f[2] for f in found], np.int32), sizes)),
-            ], ["shingle", "class", "least"])
-
-    postings = docs.select("text").mapInArrow(prefixes, "shingle long, class binary, least int")
-    # Shingles of one class only lead nowhere.
-    several = postings.repartition("shingle").selectExpr(
-        "*", "min(class) over (partition by shingle) <> max(class) over (partition by shingle) as several"
-    ).where("several").select("shingle", "class", "least").dropDuplicates(["shingle", "class"])
+                pa.array(np.repeat(np.array([f[3] for f in found], np.int64), sizes)),
+            ], ["shingle", "class", "least", "n"])
+
+    postings = docs.select("text").mapInArrow(prefixes, "shingle long, class binary, least int, n long")
+    # A posting leads somewhere only if another class with the shingle has a similar number of them.
+    by_size = "over (partition by shingle order by n, class)"
+    several = postings.repartition("shingle").dropDuplicates(["shingle", "class"]).selectExpr(
+        "*", f"lag(n) {by_size} as smaller", f"lead(n) {by_size} as larger"
+    ).where(f"n * {percent} <= smaller * 100 or larger * {percent} <= n * 100").drop("smaller", "larger")
     postings = materialize(several.selectExpr("*", "count(*) over (partition by shingle) as total"))
     classes = postings.groupBy("class").agg(F.collect_list("shingle").alias("prefix")).join(
-        profiles.groupBy("class").agg(F.first("n").alias("n"), F.first("histogram").alias("histogram")), "class")
+        profiles.groupBy("class").agg(F.first("histogram").alias("histogram")), "class")
 
     def search(batches):
         links = _Links()
