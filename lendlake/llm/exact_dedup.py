@@ -18,6 +18,7 @@ from lendlake.llm.components import small_side
 from lendlake.sources.store import materialize
 
 HEAD_CHARS = 24
+SPLIT = 4
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest",
@@ -39,7 +40,9 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "piece": F.pmod(F.xxhash64("doc_id"), F.lit(pieces)),
     })
     equal = Window.partitionBy("head", "digest", "piece", "text")
-    runs = rows.repartitionByRange("head", "digest", "piece").select(
+    # Whole texts are large rows: small partitions keep few of them in memory at a time.
+    partitions = SPLIT * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = rows.repartitionByRange(partitions, "head", "digest", "piece").select(
         "doc_id",
         F.sha2("text", 256).alias("text_sha256"),
         F.row_number().over(equal.orderBy(order("doc_id"))).alias("place"),
