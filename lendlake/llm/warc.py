@@ -2,12 +2,13 @@
 
 The headers of all pages are grouped by payload digest to find the page that
 keeps each payload; every other page with that payload becomes a revisit record,
-which has headers but no payload. Archives are plain WARC 1.1 files written
+which has headers but no payload. Archives are gzipped WARC 1.1 files written
 by Spark, so they may lie in any store that Spark can write to.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import uuid
@@ -81,11 +82,11 @@ def write_archives(resolved: DataFrame, path: str, captured_at: str = "2025-12-3
     )
     resolved.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option(
         "maxRecordsPerFile", RECORDS_PER_FILE
-    ).text(path)
+    ).option("compression", "gzip").text(path)
 
 
 def parse_archive(content: bytes) -> Iterator[dict]:
-    """The records of one WARC file, each found by the length that its header states."""
+    """The records of one unpacked WARC file, each found by the length that its header states."""
     at = 0
     while at < len(content):
         end = content.index(b"\r\n\r\n", at)
@@ -120,7 +121,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 held = []
-                for record in parse_archive(content.as_py()):
+                for record in parse_archive(gzip.decompress(content.as_py())):
                     held.append(record)
                     if len(held) == 500:
                         yield pa.RecordBatch.from_pylist(held, schema)
