@@ -7,6 +7,7 @@ codegen next to the scan; no Python runs per row.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from typing import Union
 
 from pyspark.sql import Column, DataFrame
@@ -27,16 +28,18 @@ def ratio(n, d, places: int) -> Column:
     ``sign(n*d) * ((|n| * 2 * 10^p + |d|) div (2 * |d|)) / 10^p``.
     Null when d is 0 or null.
     """
-    n, d = col_or_lit(n).cast("long"), col_or_lit(d).cast("long")
+    n, d = col_or_lit(n).cast("decimal(24,0)"), col_or_lit(d).cast("decimal(24,0)")
     p = 10 ** places
-    q = (F.abs(n) * (2 * p) + F.abs(d)) / (F.abs(d) * 2)
-    rounded = F.floor(q) * F.signum(n) * F.signum(d) / F.lit(float(p))
+    doubled = F.abs(n) * F.lit(Decimal(2 * p)) + F.abs(d)
+    divisor = F.abs(d) * F.lit(Decimal(2))
+    whole = ((doubled - doubled % divisor) / divisor).cast("double")
+    rounded = whole * F.signum(n) * F.signum(d) / F.lit(float(p))
     return F.when(d != 0, rounded.cast("double"))
 
 
 def pct(n, d, places: int = 2) -> Column:
     """Percentage 100 * n / d rounded half away from zero, null when d is 0 or null."""
-    return ratio(col_or_lit(n).cast("long") * 100, d, places)
+    return ratio(col_or_lit(n).cast("decimal(20,0)") * F.lit(Decimal(100)), d, places)
 
 
 def pct_text(n, d) -> Column:
@@ -117,7 +120,7 @@ def ci_contains(c: Column, term: str) -> Column:
 
 def blank(c: Column) -> Column:
     """Null, empty, or only white space."""
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | ~c.rlike(r"[^\p{IsWhite_Space}]")
 
 
 def unique_text_key(c: Column) -> Column:
@@ -128,7 +131,7 @@ def unique_text_key(c: Column) -> Column:
 def whole_number(text: Column) -> Column:
     """Text trimmed of spaces read as a whole number (bigint), else null."""
     t = F.trim(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.cast("long"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
 
 
 def setting_int(settings: DataFrame, key: str) -> DataFrame:

@@ -49,7 +49,7 @@ def low_stock_products(db: Db, setting_key: str = "low_stock_threshold") -> Data
         F.col("setting_value").alias("threshold")
     )
     limit = setting_int(db.settings, setting_key).withColumnRenamed("value", "limit")
-    one_row = F.broadcast(raw.crossJoin(limit).limit(1))
+    one_row = F.broadcast(raw.crossJoin(limit))
     return (
         db.products.where(F.col("is_active"))
         .join(one_row, F.col("stock") <= F.col("limit"), "inner")
@@ -143,7 +143,7 @@ def product_feed(db: Db, base_url: str | None = None) -> DataFrame:
         base = db.settings.where(F.col("setting_key") == "image_base_url").select(
             F.col("setting_value").alias("base_url")
         )
-        products = products.join(F.broadcast(base.limit(1)), how="left")
+        products = products.join(F.broadcast(base), how="left")
         url = F.col("base_url")
     else:
         url = F.lit(base_url)

@@ -151,7 +151,7 @@ def top_categories(db: Db, n: int = 5) -> DataFrame:
     )
 
 
-def top_categories_approx(db: Db, n: int = 5, lg_k: int = 12) -> DataFrame:
+def top_categories_approx(db: Db, n: int = 5, lg_k: int = 14) -> DataFrame:
     """Top n categories by loans with an HLL sketch estimate of distinct borrowers.
 
     The sketch (DataSketches HLL, 2^lg_k buckets) keeps at most a few kilobytes

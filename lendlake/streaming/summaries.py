@@ -46,12 +46,12 @@ def daily_loan_summary_all(loans: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def daily_loan_summary_approx(loans: DataFrame, products: DataFrame, lg_k: int = 12) -> DataFrame:
+def daily_loan_summary_approx(loans: DataFrame, products: DataFrame, lg_k: int = 14) -> DataFrame:
     """Loans and estimated distinct borrowers per (day, category); works on a stream too.
 
     The borrower sketch is a DataSketches HLL with 2^lg_k buckets: it counts
     small groups exactly (it keeps their hashed ids until it has to switch to
-    buckets) and stays within about 1.6% (one standard error at lg_k=12) for
+    buckets) and stays within about 0.8% (one standard error at lg_k=14) for
     large ones, in a few kilobytes per group.
     """
     return (

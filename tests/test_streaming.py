@@ -94,11 +94,11 @@ def test_daily_summary_approx_stream(spark, scratch_dir):
     summaries.run_daily_summary_approx_stream(spark, scratch_dir, src, out, ck)
     got = read_current(spark, out, "summary_daily_loans_approx")
     db = load_db(spark, src)
-    exact = summaries.daily_loan_summary_all(db.loans, db.products)
+    exact = summaries.daily_loan_summary_all(db.loans, db.products).withColumnRenamed("loan_count", "exact_loans")
     joined = got.join(exact, ["summary_date", "category"], "full").collect()
     assert len(joined) == exact.count()
     for r in joined:
-        assert r.loan_count == r.loan_count
+        assert r.loan_count == r.exact_loans
         if r.unique_users < 20:
             assert r.unique_users_est == r.unique_users
         else:
