@@ -93,3 +93,25 @@ def test_desk_day_close(spark, scratch_dir):
     assert {"decisions", "overdue_sweep"} <= steps
     loans = read_current(spark, scratch_dir, "loans", LOANS)
     assert loans.where((F.col("status") == "active") & (F.col("return_date") < F.lit("2026-01-02").cast("timestamp"))).count() == 0
+
+
+def test_changes_without_an_export_line_are_set_aside(spark, scratch_dir):
+    from lendlake.operators.maintenance import run_export_pending_changes
+    from lendlake.sources.store import read_current
+
+    feed = spark.sql(
+        "select id, 'products' as table_name, id as record_id, action, timestamp'2025-01-01' as changed_at, "
+        "false as backed_up from values (1L, 'UPDATE'), (2L, 'update') as t(id, action)"
+    )
+    path = run_export_pending_changes(feed, scratch_dir)
+    assert spark.read.text(path).count() == 1
+    assert [r.id for r in read_current(spark, scratch_dir, "change_export_rejected").collect()] == [2]
+    assert read_current(spark, scratch_dir, "incremental_backup").where("backed_up").count() == 2
+
+
+def test_settings_hold_any_long(spark):
+    from lendlake.functions.calc import blank, whole_number
+
+    rows = spark.createDataFrame([("9223372036854775807",), ("9223372036854775808",), ("\t",)], "v string")
+    got = rows.select(whole_number(rows.v).alias("n"), blank(rows.v).alias("b")).collect()
+    assert [(r.n, r.b) for r in got] == [(9223372036854775807, False), (None, False), (None, True)]
