@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ from lendlake.sources.store import materialize
 SKETCH_BITS = 20  # counters for how many texts hold a shingle, shared by all shingles of a bucket
 SKETCH_PARTS = 64
 HISTOGRAM = 128
+PREFIX_HISTOGRAM = 64
 LONGEST_EXTRA = 4
 VERIFY_COST = 8.0  # of a candidate, in looked-up shingles
 SEARCH_BLOCK = 4_096
@@ -237,28 +237,39 @@ def _candidates(docs: DataFrame, profiles: DataFrame, counts: np.ndarray, words:
         "*", f"lag(n) {by_size} as smaller", f"lead(n) {by_size} as larger"
     ).where(f"n * {percent} <= smaller * 100 or larger * {percent} <= n * 100").drop("smaller", "larger")
     postings = materialize(several.selectExpr("*", "count(*) over (partition by shingle) as total"))
-    classes = postings.groupBy("class").agg(F.collect_list("shingle").alias("prefix")).join(
-        profiles.groupBy("class").agg(F.first("histogram").alias("histogram")), "class")
+
+    def count_prefixes(batches):
+        # At most LONGEST_EXTRA shared shingles are ever asked for, so counts stop there. Two such
+        # histograms have at least as much in common as the prefixes, and one size for any length.
+        for batch in batches:
+            counted = [np.bincount(p.values.to_numpy() % PREFIX_HISTOGRAM, minlength=PREFIX_HISTOGRAM)
+                       for p in batch.column(1)]
+            counted = [np.minimum(c, LONGEST_EXTRA).astype(np.uint8).tobytes() for c in counted]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counted, pa.binary())], ["class", "prefix"])
+
+    classes = postings.groupBy("class").agg(F.collect_list("shingle").alias("prefix")).mapInArrow(
+        count_prefixes, "class binary, prefix binary"
+    ).join(profiles.groupBy("class").agg(F.first("histogram").alias("histogram")), "class")
 
     def search(batches):
         links = _Links()
         for batch, starts in _groups(batches):
-            names, sizes, least = (batch.column(c).to_pylist() for c in ("class", "n", "least"))
-            all_histograms = np.frombuffer(b"".join(batch.column("histogram").to_pylist()), np.uint8)
-            all_histograms = all_histograms.reshape(len(names), -1)
-            prefixes = batch.column("prefix")
+            names = batch.column("class").to_pylist()
+            sizes, needed = (batch.column(c).to_numpy() for c in ("n", "least"))
+            all_histograms, all_prefixes = (
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(len(names), -1)
+                for c in ("histogram", "prefix")
+            )
             for start, end in zip(starts.tolist(), starts[1:].tolist()):
-                rows = sorted(range(start, end), key=sizes.__getitem__)
-                n, histograms = np.array([sizes[r] for r in rows]), all_histograms[rows].astype(np.int16)
-                prefix = lru_cache(maxsize=None)(lambda r: set(prefixes[r].values.to_numpy().tolist()))
-                for i, row in enumerate(rows[:-1]):
-                    within = np.searchsorted(n, sizes[row] * 100 // percent, side="right")
-                    for j in _similar(n[:within], histograms[:within], i, percent).tolist():
-                        other = rows[j]
-                        if links.root(names[row]) != links.root(names[other]) and len(
-                            prefix(row) & prefix(other)
-                        ) >= min(least[row], least[other]):
-                            links.add(names[row], names[other])
+                rows = start + np.argsort(sizes[start:end], kind="stable")
+                n, least, prefixes = sizes[rows], needed[rows], all_prefixes[rows]
+                histograms = all_histograms[rows].astype(np.int16)
+                for i, row in enumerate(rows[:-1].tolist()):
+                    within = np.searchsorted(n, n[i] * 100 // percent, side="right")
+                    others = _similar(n[:within], histograms[:within], i, percent)
+                    shared = np.minimum(prefixes[others], prefixes[i]).sum(axis=1)
+                    for other in rows[others[shared >= np.minimum(least[others], least[i])]].tolist():
+                        links.add(names[row], names[other])
             if len(links.new) > 10_000:
                 yield links.take()
         yield links.take()
