@@ -25,6 +25,7 @@ DEFAULT_ROLE = "student"
 @dataclass
 class Registration:
     registered: DataFrame
+    added: DataFrame
     users: DataFrame
 
 
@@ -51,4 +52,5 @@ def register_user_batch(users: DataFrame, batch: DataFrame, as_of: TimeLike) ->
         F.lit(False).alias("is_locked"),
         F.lit(None).cast("timestamp").alias("locked_until"),
     )
-    return Registration(registered, users.unionByName(appended.select(*[f.name for f in USERS.fields])))
+    added = appended.select(*[f.name for f in USERS.fields])
+    return Registration(registered, added, users.unionByName(added))

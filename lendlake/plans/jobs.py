@@ -3,7 +3,9 @@
 Every run reads the current tables (a :class:`~lendlake.sources.tables.Db`),
 computes its result with the operator functions, and writes under ``out_root``
 as new table versions (copy-on-write, see :mod:`lendlake.sources.store`), so a
-failed run leaves the previous versions untouched and can simply be rerun.
+failed run leaves the previous versions untouched and can simply be rerun with
+the tables it started from. The next run builds on it with the tables that
+:func:`lendlake.sources.tables.load_current_db` reads.
 The composite runs (nightly maintenance, full snapshot, desk day close) chain
 the single jobs in the documented order and return a small report DataFrame.
 """
@@ -18,8 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.calc import TimeLike, to_date, to_datetime
-from lendlake.operators import desk, lookups, maintenance, quality, records, reports, snapshots
+from lendlake.functions.keys import dense_ids
+from lendlake.operators import desk, lookups, maintenance, quality, records, registration, reports, snapshots
 from lendlake.sources.store import (
+    append_rows,
     materialize,
     read_current,
     upsert,
@@ -27,7 +31,7 @@ from lendlake.sources.store import (
     write_once,
     write_version,
 )
-from lendlake.sources.tables import BACKUP_DATA, LOANS, Db
+from lendlake.sources.tables import BACKUP_DATA, INCREMENTAL_BACKUP, LOANS, Db
 from lendlake.streaming.alerts import as_notifications, stock_alerts
 
 
@@ -45,8 +49,15 @@ def _step(df: DataFrame, step: str, item: Column, value: Column) -> DataFrame:
 # ---- Single jobs -------------------------------------------------------------------------
 
 
-def run_decrement_lent_stock(db: Db, out_root: str) -> str:
-    return write_version(maintenance.decrement_lent_products(db), out_root, "products")
+def run_decrement_lent_stock(db: Db, as_of: TimeLike, out_root: str) -> str:
+    return write_version(maintenance.decrement_lent_products(db, as_of), out_root, "products")
+
+
+def run_register_users(db: Db, batch: DataFrame, as_of: TimeLike, out_root: str) -> DataFrame:
+    """Append a batch of new users to the users table; return them with their ids."""
+    result = registration.register_user_batch(db.users, batch, as_of)
+    append_rows(result.added, out_root, "users")
+    return result.registered
 
 
 def run_expire_reservations(db: Db, as_of: TimeLike, out_root: str, hours: int = 24) -> str:
@@ -57,8 +68,8 @@ def run_overdue_sweep(db: Db, as_of: TimeLike, out_root: str) -> DataFrame:
     """Mark past-due active loans overdue; append a notification and a history row for each."""
     result = maintenance.overdue_sweep_outputs(db, as_of)
     write_version(result.loans, out_root, "loans")
-    write_version(result.notifications, out_root, "notifications_new")
-    write_version(result.history, out_root, "loan_history_new")
+    append_rows(result.notifications, out_root, "notifications")
+    append_rows(result.history, out_root, "loan_history")
     return result.changed
 
 
@@ -162,15 +173,20 @@ def run_decode_images(db: Db, kind: str, out_root: str) -> DataFrame:
 
 def run_desk_requests(db: Db, out_root: str, kinds: Optional[tuple[str, ...]] = None,
                       requests: Optional[DataFrame] = None) -> DataFrame:
-    """Decide desk requests and write decisions, loans, products and new history rows."""
+    """Decide desk requests; write decisions, loans and products, and append history rows."""
+    return _write_desk_requests(db, out_root, kinds, requests)[0]
+
+
+def _write_desk_requests(db: Db, out_root: str, kinds: Optional[tuple[str, ...]],
+                         requests: Optional[DataFrame]) -> tuple[DataFrame, desk.DeskImages]:
     outcome = desk.decide_requests(db, db.desk_requests if requests is None else requests, kinds)
     decisions = materialize(outcome.decisions)
     images = desk.desk_after_images(db, decisions)
     write_version(decisions, out_root, "desk_decisions")
     write_version(images.loans, out_root, "loans")
     write_version(images.products, out_root, "products")
-    write_version(images.history, out_root, "loan_history_new")
-    return decisions
+    append_rows(images.history, out_root, "loan_history")
+    return decisions, images
 
 
 def _replay_days(requests: DataFrame) -> list[dt.date]:
@@ -335,36 +351,48 @@ def _stock_changes(db: Db, decisions: DataFrame) -> DataFrame:
     )
 
 
-def desk_day_close_report(db: Db, day: TimeLike) -> DataFrame:
-    """A desk day's close as rows (step, item, value): decisions by kind and outcome, alerts
-    raised by the day's stock changes, and loans the end-of-day sweep turns overdue."""
-    decisions = materialize(desk.decide_requests(db, _day_requests(db, day)).decisions)
-    images = desk.desk_after_images(db, decisions)
-    alerts = stock_alerts(_stock_changes(db, decisions), db.settings, db.users)
-    end_of_day = dt.datetime.combine(to_date(day) + dt.timedelta(days=1), dt.time(0), dt.timezone.utc)
-    swept = maintenance.overdue_sweep(db.replace(loans=images.loans), end_of_day)
+def _day_close_rows(decisions: DataFrame, alerts: DataFrame, swept: DataFrame) -> DataFrame:
     by_decision = decisions.groupBy(F.concat_ws(":", "kind", "decision").alias("item")).agg(F.count(F.lit(1)).alias("n"))
     by_alert = alerts.groupBy("type").agg(F.count(F.lit(1)).alias("n"))
-    return _report(db.users.sparkSession, [
+    return _report(decisions.sparkSession, [
         _step(by_decision, "decisions", F.col("item"), F.col("n")),
         _step(by_alert, "alerts", F.col("type"), F.col("n")),
         _step(swept.agg(F.count(F.lit(1)).alias("n")), "overdue_sweep", F.lit("loans"), F.col("n")),
     ])
 
 
+def _end_of_day(day: TimeLike) -> dt.datetime:
+    return dt.datetime.combine(to_date(day) + dt.timedelta(days=1), dt.time(0), dt.timezone.utc)
+
+
+def desk_day_close_report(db: Db, day: TimeLike) -> DataFrame:
+    """A desk day's close as rows (step, item, value): decisions by kind and outcome, alerts
+    raised by the day's stock changes, and loans the end-of-day sweep turns overdue."""
+    decisions = materialize(desk.decide_requests(db, _day_requests(db, day)).decisions)
+    images = desk.desk_after_images(db, decisions)
+    alerts = stock_alerts(_stock_changes(db, decisions), db.settings, db.users)
+    return _day_close_rows(decisions, alerts, maintenance.overdue_sweep(db.replace(loans=images.loans), _end_of_day(day)))
+
+
 def desk_day_close(db: Db, day: TimeLike, out_root: str) -> DataFrame:
-    """Replay the day's requests, alert admins on its stock changes, then sweep overdue loans."""
-    decisions = run_desk_requests(db, out_root, requests=_day_requests(db, day))
+    """Replay the day's requests, log their stock changes and alert admins on them, then sweep overdue loans.
+
+    Returns the rows of :func:`desk_day_close_report`, taken from what was written.
+    """
     spark = db.users.sparkSession
+    decisions, images = _write_desk_requests(db, out_root, None, _day_requests(db, day))
+    changes = _stock_changes(db, decisions).withColumnRenamed("id", "request_id")
+    feed = materialize(
+        dense_ids(changes, [F.col("changed_at"), F.col("request_id")], db.incremental_backup.agg(F.max("id")), "id")
+        .select(*INCREMENTAL_BACKUP.names)
+    )
+    append_rows(feed, out_root, "incremental_backup")
+    alerts = materialize(stock_alerts(feed, db.settings, db.users))
+    notes = as_notifications(alerts, db.notifications.agg(F.max("id")))
+    append_rows(notes, out_root, "notifications")
     after = db.replace(
         loans=read_current(spark, out_root, "loans", LOANS),
-        products=read_current(spark, out_root, "products", db.products.schema),
+        loan_history=db.loan_history.unionByName(images.history),
+        notifications=db.notifications.unionByName(notes),
     )
-    alerts = stock_alerts(_stock_changes(db, decisions), db.settings, db.users)
-    note_base = db.notifications.agg(F.max("id")) if db.notifications is not None else 0
-    write_version(as_notifications(alerts, note_base), out_root, "notifications_new")
-    end_of_day = dt.datetime.combine(to_date(day) + dt.timedelta(days=1), dt.time(0), dt.timezone.utc)
-    sweep = maintenance.overdue_sweep_outputs(after, end_of_day)
-    write_version(sweep.loans, out_root, "loans")
-    write_version(sweep.history, out_root, "loan_history_new")
-    return desk_day_close_report(db, day)
+    return _day_close_rows(decisions, alerts, run_overdue_sweep(after, _end_of_day(day), out_root))

@@ -6,6 +6,11 @@ a new version folder ``<root>/<table>/v<N>`` and readers take the newest
 committed one (Spark's committer leaves ``_SUCCESS`` only when all tasks
 succeeded). A failed or killed job leaves an uncommitted folder that readers
 skip, so a rerun is safe.
+
+Rows that a job only adds to a table are written as ``v<N>-from-<first id>``
+beside its versions and read together with the newest version before them. A
+job that is repeated from the same state gives its rows the same ids, so its
+later attempt takes the place of the earlier one.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v(\d{8})$")
+_VERSION = re.compile(r"^v(\d{8})(?:-from-(\d+))?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -33,7 +38,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
+def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, bool, Optional[str], str]]:
+    """Number, whether committed, first id if it holds added rows, and path of all that was written, in order."""
     fs, p = _fs(spark, table_dir)
     if not fs.exists(p):
         return []
@@ -44,23 +50,44 @@ def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
         m = _VERSION.match(name)
         if m:
             done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            out.append((int(m.group(1)), done))
-    return sorted(out)
+            out.append((int(m.group(1)), done, m.group(2), os.path.join(table_dir, name)))
+    return sorted(out, key=lambda version: version[0])
 
 
 def current_version(spark: SparkSession, root: str, table: str) -> Optional[str]:
     """Path of the newest committed version of ``table`` under ``root``, or None."""
-    table_dir = os.path.join(root, table)
-    committed = [v for v, done in _versions(spark, table_dir) if done]
-    return os.path.join(table_dir, f"v{committed[-1]:08d}") if committed else None
-
-
-def read_current(spark: SparkSession, root: str, table: str, schema=None) -> Optional[DataFrame]:
-    path = current_version(spark, root, table)
-    if path is None:
-        return None
+    whole = [path for _, done, first, path in _versions(spark, os.path.join(root, table)) if done and first is None]
+    return whole[-1] if whole else None
+
+
+def read_current(spark: SparkSession, root: str, table: str, schema=None,
+                 base: Optional[DataFrame] = None) -> Optional[DataFrame]:
+    """The newest version of ``table`` with all rows added since; ``base`` stands in for a missing version."""
+    whole, added = None, {}
+    for _, done, first, path in _versions(spark, os.path.join(root, table)):
+        if done and first is None:
+            whole, added = path, {}
+        elif done:
+            added[first] = path
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    if whole is not None:
+        return reader.parquet(whole, *added.values())
+    if not added:
+        return base
+    rows = reader.parquet(*added.values())
+    return rows if base is None else base.unionByName(rows)
+
+
+def append_rows(df: DataFrame, root: str, table: str, id_col: str = "id") -> Optional[str]:
+    """Add ``df``, whose ids continue those of ``table``, to it; None if there are no rows."""
+    first = df.agg(F.min(id_col)).first()[0]
+    if first is None:
+        return None
+    table_dir = os.path.join(root, table)
+    existing = _versions(df.sparkSession, table_dir)
+    path = os.path.join(table_dir, f"v{existing[-1][0] + 1 if existing else 1:08d}-from-{first}")
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def write_version(df: DataFrame, root: str, table: str, partition_by: Optional[list[str]] = None,

@@ -15,6 +15,8 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lendlake.sources.store import read_current
+
 L, S, I, B, TS = T.LongType(), T.StringType(), T.IntegerType(), T.BooleanType(), T.TimestampType()
 
 
@@ -147,6 +149,12 @@ class Db:
         return Db(**current)
 
 
+def load_current_db(spark: SparkSession, path: str, out_root: str) -> Db:
+    """The tables of ``path`` as the job runs that wrote under ``out_root`` left them."""
+    db = load_db(spark, path)
+    return db.replace(**{n: read_current(spark, out_root, n, s, getattr(db, n)) for n, s in SCHEMAS.items()})
+
+
 def load_db(spark: SparkSession, path: str, names: Optional[tuple[str, ...]] = None) -> Db:
     """Scan the lending tables stored as ``<path>/<table>.parquet``.
 

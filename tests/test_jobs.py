@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from lendlake.operators import desk, maintenance
 from lendlake.plans import jobs
 from lendlake.sources.store import read_current
-from lendlake.sources.tables import LOANS, load_db
+from lendlake.sources.tables import LOANS, load_current_db, load_db
 
 from conftest import data_dir
 
@@ -86,13 +88,45 @@ def test_full_snapshot_and_rotation(spark, scratch_dir):
     assert after.where(F.col("backup_name") == "AUTO_DAILY_20251226").count() == 1
 
 
-def test_desk_day_close(spark, scratch_dir):
-    db = load_db(spark, data_dir("sf0.01"))
-    report = jobs.desk_day_close(db, "2026-01-01", scratch_dir)
-    steps = {r.step for r in report.collect()}
-    assert {"decisions", "overdue_sweep"} <= steps
-    loans = read_current(spark, scratch_dir, "loans", LOANS)
-    assert loans.where((F.col("status") == "active") & (F.col("return_date") < F.lit("2026-01-02").cast("timestamp"))).count() == 0
+def test_desk_days_build_on_each_other(spark, scratch_dir):
+    folder = data_dir("sf0.01")
+    start = load_db(spark, folder)
+    written = Counter()
+    for day in ("2026-01-01", "2026-01-02"):
+        report = jobs.desk_day_close(load_current_db(spark, folder, scratch_dir), day, scratch_dir)
+        for r in report.collect():
+            written[r.item if r.step == "decisions" else r.step] += r.value
+    end = load_current_db(spark, folder, scratch_dir)
+    overdue = F.lit("2026-01-03").cast("timestamp")
+    assert end.loans.where((F.col("status") == "active") & (F.col("return_date") < overdue)).count() == 0
+    assert end.loans.count() == start.loans.count() + written["borrow:accepted"]
+    moves = written["borrow:accepted"] + written["return:accepted"]
+    assert moves and written["overdue_sweep"]
+    for table, rows in (
+        ("loan_history", moves + written["overdue_sweep"]),
+        ("notifications", written["alerts"] + written["overdue_sweep"]),
+    ):
+        top = getattr(start, table).agg(F.max("id")).first()[0]
+        ids = sorted(r.id for r in getattr(end, table).where(F.col("id") > top).select("id").collect())
+        assert ids == list(range(top + 1, top + 1 + rows))
+    assert end.incremental_backup.count() > start.incremental_backup.count()
+
+
+def test_a_repeated_run_replaces_the_rows_it_added(spark, scratch_dir):
+    db = load_db(spark, data_dir("sf0.001"))
+    for _ in range(2):
+        swept = jobs.run_overdue_sweep(db, AS_OF, scratch_dir).count()
+    history = load_current_db(spark, data_dir("sf0.001"), scratch_dir).loan_history
+    assert swept and history.count() == db.loan_history.count() + swept
+
+
+def test_registered_users_are_appended(spark, scratch_dir):
+    db = load_db(spark, data_dir("sf0.001"))
+    batch = db.users.limit(3).select("full_name", "email", "role", "student_code", "created_at")
+    added = jobs.run_register_users(db, batch, AS_OF, scratch_dir)
+    users = load_current_db(spark, data_dir("sf0.001"), scratch_dir).users
+    assert users.count() == db.users.count() + 3
+    assert users.join(added, users.id == added.new_id).count() == 3
 
 
 def test_changes_without_an_export_line_are_set_aside(spark, scratch_dir):
