@@ -137,3 +137,14 @@ def test_history_ingest_stream_counts_each_event_once(spark, scratch_dir):
 
     want = ingest_loan_history(db.loan_history, db.loans)
     assert _keys(clean, ["id"]) == _keys(want.where(F.col("accepted")), ["id"])
+
+
+def test_captures_share_one_change_feed(spark, scratch_dir):
+    source, out = data_dir("sf0.01"), f"{scratch_dir}/out"
+    audit = load_db(spark, source, ("audit_log",)).audit_log
+    for table in capture.CAPTURES:
+        capture.run_capture_stream(spark, table, source, source, out, f"{scratch_dir}/{table}")
+    rows = read_epochs(spark, out, "incremental_backup").select("id", "table_name").collect()
+    for table, changes in capture.CAPTURES.items():
+        assert sum(r.table_name == table for r in rows) == changes(audit).count() > 0
+    assert len({r.id for r in rows}) == len(rows)
