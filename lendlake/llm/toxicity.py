@@ -42,34 +42,43 @@ def keys(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) > n)] if word else []
 
 
-def chain_marginals(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """P(state 1) at each place; ``emissions`` (n, 2) and ``transitions`` (2, 2) are positive weights.
+class ChainMarginals:
+    """P(state 1) at each word of a text, from positive weights (levels, 2) and (2, 2).
 
-    The products of the forward and backward pass are built by doubling, so a text
-    of n words takes log2(n) steps over arrays.
+    Nearly all words have level 0. Runs of them are crossed by powers of one matrix, so
+    only the words with evidence are visited in turn.
     """
-    first, rest = emissions[0] / emissions[0].sum(), transitions[:, :, None] * emissions[1:].T
-    if len(emissions) == 1:
-        return first[1:]
-    # forward[:, :, t] leads from the first word to word t + 1, after[:, :, t] from word t to the last.
-    forward = _running_products(rest)
-    after = _running_products(rest.transpose(1, 0, 2)[:, :, ::-1]).transpose(1, 0, 2)[:, :, ::-1]
-    alpha = np.column_stack([first, first[0] * forward[0] + first[1] * forward[1]])
-    beta = np.column_stack([after.sum(axis=1), np.ones(2)])
-    alpha /= alpha.sum(axis=0)
-    joint = alpha * beta
-    return joint[1] / joint.sum(axis=0)
-
-
-def _running_products(parts: np.ndarray) -> np.ndarray:
-    """``parts[..., 0] @ ... @ parts[..., t]`` for each t, every one scaled to sum to 1."""
-    parts, reach = parts / parts.sum(axis=(0, 1)), 1
-    while reach < parts.shape[2]:
-        a, b = parts[:, :, :-reach], parts[:, :, reach:]
-        joined = a[:, 0, None] * b[0] + a[:, 1, None] * b[1]
-        parts = np.concatenate([parts[:, :, :reach], joined / joined.sum(axis=(0, 1))], axis=2)
-        reach *= 2
-    return parts
+
+    def __init__(self, emissions: np.ndarray, transitions: np.ndarray) -> None:
+        self.emissions, self.transitions = emissions, transitions
+        self.powers = np.eye(2)[None]
+
+    def __call__(self, levels: np.ndarray) -> np.ndarray:
+        self._reach(len(levels))
+        powers, moves = self.powers, self.transitions
+        places = np.flatnonzero(levels)
+        starts, ends = np.r_[0, places], np.r_[places - 1, len(levels) - 1]
+        # Run i begins with its evidence word; the first one, which may be empty, has none.
+        forward, backward = np.ones((len(starts), 2)), np.ones((len(starts), 2))
+        forward[0] = self.emissions[0]
+        weights = self.emissions[levels[places]]
+        for i, weight in enumerate(weights):
+            step = weight if ends[i] < 0 else forward[i] @ powers[ends[i] - starts[i]] @ moves * weight
+            forward[i + 1] = step / step.sum()
+        for i in range(len(weights), 0, -1):
+            step = moves @ (weights[i - 1] * (powers[ends[i] - starts[i]] @ backward[i]))
+            backward[i - 1] = step / step.sum()
+        run, t = np.cumsum(levels > 0), np.arange(len(levels))
+        joint = np.einsum("ta,tab->tb", forward[run], powers[t - starts[run]])
+        joint *= np.einsum("tab,tb->ta", powers[ends[run] - t], backward[run])
+        return joint[:, 1] / joint.sum(axis=1)
+
+    def _reach(self, longest: int) -> None:
+        """Powers 0 to ``longest`` of a step to a word without evidence, each scaled to sum to 1."""
+        step = self.transitions * self.emissions[0]
+        while len(self.powers) <= longest:
+            more = self.powers @ (self.powers[-1] @ step)
+            self.powers = np.concatenate([self.powers, more / more.sum(axis=(1, 2), keepdims=True)])
 
 
 @dataclass
@@ -124,7 +133,8 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     a text with many copies does not make all its words suspicious. Without
     toxic rows the model finds nothing toxic.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).dropna()
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
+    rows = rows.where(F.col("text").isNotNull()).where(F.col("toxic").isNotNull())
     share = min(1.0, sample_rows / max(1, rows.count()))
     rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
     sample = materialize(rows.dropDuplicates(["text"]))
@@ -197,10 +207,11 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     @F.pandas_udf(SCORES)
     def score(texts: pd.Series) -> pd.DataFrame:
         level = lru_cache(maxsize=500_000)(model.level)
+        marginals = ChainMarginals(model.emissions, model.transitions)
 
         @lru_cache
         def quiet(words: int) -> float:
-            return float(chain_marginals(model.emissions[np.zeros(words, int)], model.transitions).max())
+            return float(marginals(np.zeros(words, int)).max())
 
         scores, spans = [], []
         for text in texts:
@@ -210,7 +221,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
                 scores.append(quiet(max(1, min(len(words), 64))))  # beyond that it does not change
                 spans.append([])
                 continue
-            chances = chain_marginals(model.emissions[levels], model.transitions)
+            chances = marginals(levels)
             scores.append(1 - float(np.prod(1 - chances[levels > 0])))
             found = set(np.flatnonzero(chances > 0.5).tolist())
             places = re.finditer(r"\S+", text) if found else ()
