@@ -89,8 +89,17 @@ class ToxicityModel:
     emissions: np.ndarray  # (LEVELS, 2)
     transitions: np.ndarray  # (2, 2)
 
-    def level(self, word: str) -> int:
-        return max((self.levels.get(k, 0) for k in keys(word)), default=0)
+    def __post_init__(self) -> None:
+        # No key is a beginning of fewer letters, so these tell most words without evidence.
+        self.openings = {key[: BEGINNINGS[0]] for key in self.levels}
+
+    def word_levels(self, text: str) -> np.ndarray:
+        """The evidence level of each word of ``text``."""
+        words, openings = text.lower().split(), self.openings
+        levels = np.zeros(len(words), dtype=np.int64)
+        for i in [i for i, word in enumerate(words) if word.strip(EDGES)[: BEGINNINGS[0]] in openings]:
+            levels[i] = max(self.levels.get(key, 0) for key in keys(words[i]))
+        return levels
 
 
 def train_field(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +189,7 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
         for batch in batches:
             found = []
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                levels = bytes(map(model.level, text.as_py().split()))
+                levels = model.word_levels(text.as_py()).astype(np.uint8).tobytes()
                 found += [(levels[i : i + SEGMENT].ljust(SEGMENT, b"\0"), toxic) for i in range(0, len(levels), SEGMENT)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[0] for x in found], pa.binary()), pa.array([x[1] for x in found], pa.int32())],
@@ -206,7 +215,6 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     @F.pandas_udf(SCORES)
     def score(texts: pd.Series) -> pd.DataFrame:
-        level = lru_cache(maxsize=500_000)(model.level)
         marginals = ChainMarginals(model.emissions, model.transitions)
 
         @lru_cache
@@ -215,10 +223,9 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
         scores, spans = [], []
         for text in texts:
-            words = (text or "").split()
-            levels = np.fromiter(map(level, words), dtype=np.int64, count=len(words))
+            levels = model.word_levels(text or "")
             if not levels.any():
-                scores.append(quiet(max(1, min(len(words), 64))))  # beyond that it does not change
+                scores.append(quiet(max(1, min(len(levels), 64))))  # beyond that it does not change
                 spans.append([])
                 continue
             chances = marginals(levels)
