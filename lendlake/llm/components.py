@@ -2,7 +2,8 @@
 
 Each round points every node at the smallest neighbour it knows, first from
 the side of its larger neighbours, then from its own side. The number of
-rounds grows with the logarithm of the longest chain. Only minima per node are
+rounds grows with the logarithm of the longest chain; they end when every
+component is a star around its smallest node. Only minima per node are
 aggregated, so a node with very many neighbours needs no group in memory.
 """
 
@@ -25,9 +26,16 @@ def small_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def _signature(links: DataFrame) -> tuple:
-    row = links.agg(F.count("*"), F.sum(F.xxhash64("child", "parent").cast("decimal(38,0)"))).first()
-    return tuple(row)
+def _only_stars(links: DataFrame) -> bool:
+    """Whether each node is either a parent only, or the child of one parent and nothing else."""
+    ends = F.explode(F.array(
+        F.struct(F.col("child").alias("node"), F.lit(1).alias("up")),
+        F.struct(F.col("parent").alias("node"), F.lit(0).alias("up")),
+    ))
+    nodes = links.select(ends.alias("end")).groupBy("end.node").agg(
+        F.sum("end.up").alias("ups"), F.min("end.up").alias("least")
+    )
+    return nodes.where("ups > least").count() == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -41,8 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         .select(F.greatest("a", "b").alias("child"), F.least("a", "b").alias("parent"))
         .distinct()
     )
-    before = _signature(links)
-    while before[0]:
+    while not _only_stars(links):
         both = links.select(F.col("child").alias("u"), F.col("parent").alias("v")).unionByName(
             links.select(F.col("parent").alias("u"), F.col("child").alias("v"))
         )
@@ -57,32 +64,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .unionByName(own.withColumnRenamed("low", "parent"))
             .distinct()
         )
-        after = _signature(links)
-        if after == before:
-            break
-        before = after
     roots = links.select(F.col("parent").alias("node")).distinct()
     return links.select(F.col("child").alias("node"), F.col("parent").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component"))
     )
-
-
-class Forest:
-    """Union-find over the numbers 0 to n-1, for the links that one task sees."""
-
-    def __init__(self, n: int) -> None:
-        self.parent = list(range(n))
-
-    def root(self, x: int) -> int:
-        parent = self.parent
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    def join(self, x: int, y: int) -> bool:
-        """Link two nodes; True if they were not connected before."""
-        x, y = self.root(x), self.root(y)
-        if x != y:
-            self.parent[max(x, y)] = min(x, y)
-        return x != y

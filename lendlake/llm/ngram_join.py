@@ -324,8 +324,8 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     profiles, counts = _profiles(docs, words)
-    candidates = materialize(_candidates(docs, profiles, counts, words, percent))
-    links = materialize(_verified(docs, profiles, connected_components(candidates), words, percent))
+    families = connected_components(_candidates(docs, profiles, counts, words, percent))
+    links = _verified(docs, profiles, families, words, percent)
     classes = profiles.groupBy("class").agg(F.min("doc_id").alias("first")).join(
         connected_components(links).withColumnRenamed("node", "class"), "class", "left"
     ).select("class", "first", F.coalesce("component", "class").alias("component"))
