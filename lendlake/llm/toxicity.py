@@ -10,8 +10,10 @@ document is toxic if any of its words is.
 
 from __future__ import annotations
 
+import math
 import re
 import string
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -143,45 +145,50 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
     toxic rows the model finds nothing toxic.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    rows = rows.where(F.col("text").isNotNull()).where(F.col("toxic").isNotNull())
-    share = min(1.0, sample_rows / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = rows.where(F.col("toxic").isNotNull())
+    share = min(1.0, sample_rows / max(1, rows.count()))  # counted before texts are asked for, so none is read
+    rows = rows.where(F.col("text").isNotNull()).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
     sample = materialize(rows.dropDuplicates(["text"]))
 
-    def evidence(batches):
-        for batch in batches:
-            found = {"key": [], "toxic": [], "twin": []}
-            for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-                words = sorted(set(text.as_py().split()))
-                if not words:
-                    continue
-                twin = int(pd.util.hash_array(np.array(words, dtype=object)).min() >> 1)
-                distinct = {k for w in words for k in keys(w)}
-                found["key"] += distinct
-                found["toxic"] += [toxic] * len(distinct)
-                found["twin"] += [twin] * len(distinct)
-            yield pa.RecordBatch.from_pydict(
-                found, pa.schema([("key", pa.string()), ("toxic", pa.int32()), ("twin", pa.int64())])
-            )
-
-    counts = (
-        sample.mapInArrow(evidence, "key string, toxic int, twin long")
-        .distinct()
-        .groupBy("key")
-        .agg(F.sum("toxic").alias("with_toxic"), F.sum(1 - F.col("toxic")).alias("with_clean"))
-        .where(F.col("with_toxic") >= LEAST_DOCUMENTS)
-    )
+    def documents_with(label: int, wanted: Collection[str] | None = None) -> DataFrame:
+        """For each key (of ``wanted``), how many different documents with the label hold it."""
+        openings = wanted and {key[: BEGINNINGS[0]] for key in wanted}
+
+        def evidence(batches):
+            for batch in batches:
+                found, twins = [], []
+                for text in batch.column(0):
+                    words = sorted(set(text.as_py().split()))
+                    if not words:
+                        continue
+                    twins.append(int(pd.util.hash_array(np.array(words, dtype=object), categorize=False).min() >> 1))
+                    if wanted is not None:
+                        words = [w for w in words if w.strip(EDGES).lower()[: BEGINNINGS[0]] in openings]
+                    distinct = {k for w in words for k in keys(w)}
+                    found.append(list(distinct if wanted is None else distinct & wanted))
+                sizes = np.array([len(f) for f in found], dtype=np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k for f in found for k in f], pa.string()),
+                     pa.array(np.repeat(np.array(twins, dtype=np.int64), sizes))], ["key", "twin"],
+                )
+
+        found = sample.where(F.col("toxic") == label).select("text").mapInArrow(evidence, "key string, twin long")
+        return found.distinct().groupBy("key").agg(F.count("*").alias("documents"))
+
+    # Only what occurs in enough toxic documents is looked for in the others.
+    with_toxic = {r["key"]: r["documents"] for r in documents_with(1).where(f"documents >= {LEAST_DOCUMENTS}").collect()}
+    with_clean = {r["key"]: r["documents"] for r in documents_with(0, set(with_toxic)).collect()} if with_toxic else {}
     classes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    odds = F.log((F.col("with_toxic") + 0.5) / (classes.get(1, 0) + 1)) - F.log(
-        (F.col("with_clean") + 0.5) / (classes.get(0, 0) + 1)
-    )
-    level = F.least(F.floor(odds / LEVEL_STEP), F.lit(LEVELS - 1)).cast("int")
-    top = counts.select("key", "with_toxic", level.alias("level")).where(f"level >= {LEAST_LEVEL}").orderBy(
-        F.desc(F.col("with_toxic") * F.col("level")), "key"
-    ).limit(EVIDENCE_KEYS)
-    model = ToxicityModel(
-        {r["key"]: r["level"] for r in top.collect()}, np.array([[1.0, 0.0]] * LEVELS), np.ones((2, 2))
-    )
+
+    def level(key: str) -> int:
+        odds = math.log((with_toxic[key] + 0.5) / (classes.get(1, 0) + 1)) - math.log(
+            (with_clean.get(key, 0) + 0.5) / (classes.get(0, 0) + 1)
+        )
+        return min(math.floor(odds / LEVEL_STEP), LEVELS - 1)
+
+    levels = {key: found for key in with_toxic if (found := level(key)) >= LEAST_LEVEL}
+    top = sorted(levels, key=lambda key: (-with_toxic[key] * levels[key], key))[:EVIDENCE_KEYS]
+    model = ToxicityModel({key: levels[key] for key in top}, np.array([[1.0, 0.0]] * LEVELS), np.ones((2, 2)))
     if not model.levels:
         return model
 
