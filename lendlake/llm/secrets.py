@@ -5,7 +5,7 @@ numbers are found by their form. Any other long string is put through a battery
 of tests against the hypothesis that it is ordinary writing, for the smallest
 alphabet that its characters fit: letters of ordinary writing repeat
 (chi-squared uniformity), seldom change between small letters, capitals and digits
-(runs), and count up or down in made-up samples (serial correlation). Over the whole
+(runs, in which the separators of paths and slugs do not count), and count up or down in made-up samples (serial correlation). Over the whole
 corpus the share of false discoveries is then held at a set level, where longer strings get
 more of it since the tests tell more about them.
 """
@@ -41,11 +41,8 @@ ALPHABETS = (  # encodings by size of alphabet
 
 
 def _poisson_at_most(k: int, mean: float) -> float:
-    term = total = math.exp(-mean)
-    for i in range(1, k + 1):
-        term *= mean / i
-        total += term
-    return min(1.0, total)
+    log = lambda i: i * math.log(mean) - mean - math.lgamma(i + 1)
+    return min(1.0, sum(math.exp(log(i)) for i in range(k + 1)))
 
 
 def _binomial_at_least(k: int, n: int, chance: float) -> float:
@@ -66,8 +63,8 @@ def chance_of_writing(found: str) -> float:
     repeats = int((counts * (counts - 1)).sum() // 2)
     # A surplus of repeats over the uniform alphabet is what chi-squared measures.
     uniform = _poisson_at_most(repeats, max(REPEATS, 1.5 / size) * n * (n - 1) / 2)
-    kinds = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in found]
-    runs = _binomial_at_least(sum(a != b for a, b in zip(kinds, kinds[1:])), n - 1, CHANGES)
+    kinds = ["a" if c.islower() else "A" if c.isupper() else "0" for c in found if c.isalnum()]
+    runs = _binomial_at_least(sum(a != b for a, b in zip(kinds, kinds[1:])), max(0, len(kinds) - 1), CHANGES)
     steps = np.diff(codes)
     if np.mean(np.abs(steps) <= 1) > 0.3 or abs(np.corrcoef(codes[1:], codes[:-1])[0, 1] * math.sqrt(n)) > 4:
         return 1.0  # counts up or down, or repeats itself
