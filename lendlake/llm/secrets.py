@@ -32,6 +32,9 @@ LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 REPEATS = 0.065  # chance that two letters of ordinary writing are equal
 CHANGES = 0.15  # share of neighbours in ordinary names that change between the kinds of characters
 STANDARD_LENGTH = 32
+FILLER = re.compile(r"(.)\1{7,}")  # padding and drawn lines, part of neither words nor keys
+WINDOW = 128  # in longer stretches the counts of ordinary writing stray too far from their means
+LEAST_CHANCE = 1e-40  # smaller ones are not told apart
 ALPHABETS = (  # encodings by size of alphabet
     (16, re.compile(r"[0-9a-f]+|[0-9A-F]+")),
     (32, re.compile(r"[A-Z2-7]+=*")),
@@ -52,10 +55,27 @@ def _binomial_at_least(k: int, n: int, chance: float) -> float:
 
 
 def chance_of_writing(found: str) -> float:
-    """How likely ordinary writing of this length looks as random as ``found``; small for secrets."""
-    found = found[:256].rstrip("=")  # more characters change nothing about the verdict
+    """How likely ordinary writing of this length looks as random as ``found``; small for secrets.
+
+    Windows that overlap by half cover all of the string but its filler. The
+    most random one decides, weighed by their number.
+    """
+    parts = FILLER.sub(" ", found.rstrip("=")).split()
+    windows = [
+        part[at : at + WINDOW]
+        for part in parts for at in [*range(0, len(part) - WINDOW, WINDOW // 2), max(0, len(part) - WINDOW)]
+    ]
+    least = 1.0
+    for window in windows:
+        least = min(least, len(windows) * _chance_of_window(window))
+        if least < LEAST_CHANCE:
+            break
+    return least
+
+
+def _chance_of_window(found: str) -> float:
     n = len(found)
-    size = next(size for size, form in ALPHABETS if form.fullmatch(found)) if n else 1
+    size = next(size for size, form in ALPHABETS if form.fullmatch(found))
     codes = np.frombuffer(found.encode(), dtype=np.uint8).astype(float)
     if n < 8 or codes.std() == 0:
         return 1.0
@@ -104,7 +124,7 @@ def discovery_cutoff(texts: DataFrame, false_share: float = 0.001) -> float:
     @F.pandas_udf("array<int>")
     def steps(column: pd.Series) -> pd.Series:
         return column.map(
-            lambda text: [math.ceil(100 * math.log10(max(s[3], 1e-40))) for s in scan(text or "") if s[0] == "random"]
+            lambda text: [math.ceil(100 * math.log10(max(s[3], LEAST_CHANCE))) for s in scan(text or "") if s[0] == "random"]
         )
 
     found = texts.select(F.explode(steps(texts.columns[0])).alias("step")).groupBy("step").count().collect()
