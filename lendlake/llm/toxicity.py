@@ -23,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.llm.components import small_side
 from lendlake.sources.store import materialize
 
-SAMPLE_ROWS = 20_000  # labelled documents to learn from
+TOXIC_ROWS = 20_000  # toxic documents to learn from
+CLEAN_ROWS = 20_000  # other labelled documents to learn from
 EVIDENCE_KEYS = 5_000
-LEAST_DOCUMENTS = 8  # a key is evidence if it occurs in so many different toxic documents
+CACHED_WORDS = 100_000
 BEGINNINGS = (4, 5, 6)
 LEVELS = 8  # evidence in steps of LEVEL_STEP; 0 is none
 LEVEL_STEP = 0.75
@@ -44,6 +46,13 @@ def keys(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) > n)] if word else []
 
 
+def chance_of_toxic(k: int, n: int, toxic: int, total: int) -> float:
+    """How likely more than ``k`` of ``n`` documents, drawn from ``total``, are among the ``toxic`` ones; ``k`` counts half."""
+    log = lambda a, b: math.lgamma(a + 1) - math.lgamma(b + 1) - math.lgamma(a - b + 1)
+    exactly = lambda i: math.exp(log(toxic, i) + log(total - toxic, n - i) - log(total, n))
+    return exactly(k) / 2 + sum(exactly(i) for i in range(k + 1, min(n, toxic) + 1))
+
+
 class ChainMarginals:
     """P(state 1) at each word of a text, from positive weights (levels, 2) and (2, 2).
 
@@ -135,26 +144,41 @@ def train_field(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tu
     return np.exp(np.stack([np.zeros(LEVELS), emission], axis=1)), np.exp(transition)
 
 
-def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                   sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn from about ``sample_rows`` rows of ``labelled``, chosen by a hash of their text.
+def _sampled(rows: DataFrame, key: str, toxic_rows: int, clean_rows: int) -> DataFrame:
+    """About ``toxic_rows`` toxic and ``clean_rows`` other rows, chosen by a hash of ``key``."""
+    is_toxic = F.col("toxic") == 1
+    # Only labels are counted, so no text is read.
+    counts = {r["toxic"]: r["count"] for r in rows.groupBy(is_toxic.alias("toxic")).count().collect()}
+    toxic, clean = (
+        int(min(1.0, wanted / counts.get(label, 1)) * 1_000_000) for label, wanted in ((True, toxic_rows), (False, clean_rows))
+    )
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < F.when(is_toxic, toxic).otherwise(clean))
+
 
-    Rows without a text or a label are left out. Evidence is counted once for
-    each group of similar texts, told by the smallest hash of their words, so that
-    a text with many copies does not make all its words suspicious. Without
-    toxic rows the model finds nothing toxic.
+def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
+                   toxic_rows: int = TOXIC_ROWS, clean_rows: int = CLEAN_ROWS) -> ToxicityModel:
+    """Learn from about ``toxic_rows`` toxic and ``clean_rows`` other rows of ``labelled``, chosen by a hash of their text.
+
+    Each kind is sampled by itself, so rare toxic rows all count. Rows without a
+    text or a label are left out. Evidence is counted once for each group of
+    similar texts, told by the smallest hash of their words, so that a text with
+    many copies does not make all its words suspicious. A key is evidence if it
+    is so much more frequent in toxic documents that, by chance, less than one
+    of all keys would be. Without toxic rows the model finds nothing toxic.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
     rows = rows.where(F.col("toxic").isNotNull())
-    share = min(1.0, sample_rows / max(1, rows.count()))  # counted before texts are asked for, so none is read
-    rows = rows.where(F.col("text").isNotNull()).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = _sampled(rows, "text", toxic_rows, clean_rows).where(F.col("text").isNotNull())
     sample = materialize(rows.dropDuplicates(["text"]))
+    classes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    n_toxic, n_clean = classes.get(1, 0), classes.get(0, 0)
 
     def documents_with(label: int, wanted: Collection[str] | None = None) -> DataFrame:
         """For each key (of ``wanted``), how many different documents with the label hold it."""
         openings = wanted and {key[: BEGINNINGS[0]] for key in wanted}
 
         def evidence(batches):
+            keys_of = lru_cache(CACHED_WORDS)(keys)
             for batch in batches:
                 found, twins = [], []
                 for text in batch.column(0):
@@ -164,7 +188,7 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
                     twins.append(int(pd.util.hash_array(np.array(words, dtype=object), categorize=False).min() >> 1))
                     if wanted is not None:
                         words = [w for w in words if w.strip(EDGES).lower()[: BEGINNINGS[0]] in openings]
-                    distinct = {k for w in words for k in keys(w)}
+                    distinct = {k for w in words for k in keys_of(w)}
                     found.append(list(distinct if wanted is None else distinct & wanted))
                 sizes = np.array([len(f) for f in found], dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -175,18 +199,23 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
         found = sample.where(F.col("toxic") == label).select("text").mapInArrow(evidence, "key string, twin long")
         return found.distinct().groupBy("key").agg(F.count("*").alias("documents"))
 
-    # Only what occurs in enough toxic documents is looked for in the others.
-    with_toxic = {r["key"]: r["documents"] for r in documents_with(1).where(f"documents >= {LEAST_DOCUMENTS}").collect()}
+    # Only keys that would be evidence if no clean document held them are looked for in clean ones.
+    in_toxic = materialize(documents_with(1))
+    by_chance = 1 / max(1, in_toxic.count())
+    enough = (k for k in range(1, n_toxic + 1) if chance_of_toxic(k, k, n_toxic, n_toxic + n_clean) <= by_chance)
+    least = next(enough, n_toxic + 1)
+    with_toxic = {r["key"]: r["documents"] for r in in_toxic.where(f"documents >= {least}").collect()}
     with_clean = {r["key"]: r["documents"] for r in documents_with(0, set(with_toxic)).collect()} if with_toxic else {}
-    classes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
 
     def level(key: str) -> int:
-        odds = math.log((with_toxic[key] + 0.5) / (classes.get(1, 0) + 1)) - math.log(
-            (with_clean.get(key, 0) + 0.5) / (classes.get(0, 0) + 1)
-        )
-        return min(math.floor(odds / LEVEL_STEP), LEVELS - 1)
-
-    levels = {key: found for key in with_toxic if (found := level(key)) >= LEAST_LEVEL}
+        toxic, clean = with_toxic[key], with_clean.get(key, 0)
+        odds = math.log((toxic + 0.5) / (n_toxic + 1)) - math.log((clean + 0.5) / (n_clean + 1))
+        found = min(math.floor(odds / LEVEL_STEP), LEVELS - 1)
+        if found < LEAST_LEVEL or chance_of_toxic(toxic, toxic + clean, n_toxic, n_toxic + n_clean) > by_chance:
+            return 0
+        return found
+
+    levels = {key: found for key in with_toxic if (found := level(key))}
     top = sorted(levels, key=lambda key: (-with_toxic[key] * levels[key], key))[:EVIDENCE_KEYS]
     model = ToxicityModel({key: levels[key] for key in top}, np.array([[1.0, 0.0]] * LEVELS), np.ones((2, 2)))
     if not model.levels:
@@ -251,9 +280,13 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def train_on_documents(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """The model of all labelled documents that are not held out."""
-    labels = labels.where(~held_out()).select("doc_id", "toxic")
-    return train_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    """The model of the labelled documents that are not held out.
+
+    Labels are sampled before they meet the documents, so only the texts to learn from are moved.
+    """
+    labels = labels.where(~held_out()).select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
+    labels = materialize(_sampled(labels, "doc_id", TOXIC_ROWS, CLEAN_ROWS))
+    return train_toxicity(docs.select("doc_id", "text").join(small_side(labels), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
