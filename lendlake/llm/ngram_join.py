@@ -147,25 +147,26 @@ def _in_cells(rows: DataFrame, key: str, total: str, block: int) -> DataFrame:
 
 
 def _profiles(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
-    """Class, set size and histogram of every row, and estimated numbers of texts for all buckets of shingles."""
+    """Text digest, class, set size and histogram of every row, and estimated numbers of texts for all buckets of shingles."""
 
     def profile(batches):
         shingler, counts, seen = Shingler(words), np.zeros(1 << SKETCH_BITS, np.int64), set()
-        names = ["doc_id", "class", "n", "histogram", "part", "counts"]
-        types = [pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
+        names = ["doc_id", "digest", "class", "n", "histogram", "part", "counts"]
+        types = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
         for batch in batches:
             found = []
             for text in batch.column(1):
-                shingles = shingler(text.as_py() or "")
-                found.append((_name(shingles), len(shingles),
+                text = text.as_py() or ""
+                shingles = shingler(text)
+                found.append((hashlib.sha256(text.encode()).digest(), _name(shingles), len(shingles),
                               _histogram(shingles)))
-                if hash(found[-1][0]) not in seen:
-                    seen.add(hash(found[-1][0]))
+                if hash(found[-1][1]) not in seen:
+                    seen.add(hash(found[-1][1]))
                     np.add.at(counts, (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), 1)
             none = [None] * len(found)
-            columns = [batch.column(0), *zip(*found), none, none] if found else [[]] * 6
+            columns = [batch.column(0), *zip(*found), none, none] if found else [[]] * 7
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-        parts = [(None, None, None, None, k, c.astype("<i4").tobytes())
+        parts = [(None, None, None, None, None, k, c.astype("<i4").tobytes())
                  for k, c in enumerate(np.split(counts, SKETCH_PARTS))]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parts), types)], names)
 
@@ -180,7 +181,7 @@ def _profiles(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
         )
 
     rows = materialize(docs.mapInArrow(
-        profile, "doc_id long, class binary, n long, histogram binary, part int, counts binary"))
+        profile, "doc_id long, digest binary, class binary, n long, histogram binary, part int, counts binary"))
     sums = rows.where("part is not null").select("part", "counts").repartition("part").mapInArrow(
         add_up, "part int, counts binary").collect()
     counts = np.zeros((SKETCH_PARTS, (1 << SKETCH_BITS) // SKETCH_PARTS), np.int64)
@@ -322,6 +323,11 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     ``component_id`` is the smallest identifier that links lead to; null and blank
     texts have no shingles and link with nothing. Null identifiers give way to others.
     """
+    return _grouped(docs, words, percent, id_col, text_col).drop("digest")
+
+
+def _grouped(docs: DataFrame, words: int, percent: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What :func:`join_similar` returns, and the SHA-256 ``digest`` of each text."""
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     profiles, counts = _profiles(docs, words)
     families = connected_components(_candidates(docs, profiles, counts, words, percent))
@@ -332,16 +338,21 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     smallest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
     named = classes.join(smallest, "component").select("class", "component_id")
     return profiles.join(named, "class").select(
-        "doc_id", F.col("n").alias("n_shingles"),
+        "doc_id", "digest", F.col("n").alias("n_shingles"),
         F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     )
 
 
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` with the smallest ``doc_id`` of their group; rows without an identifier stay."""
-    found = join_similar(docs, words, percent)
-    dropped = materialize(found.where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(small_side(dropped), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` with the smallest ``doc_id`` of their group; rows without an identifier stay.
+
+    Rows are told by identifier and text, as an identifier may occur on other texts too.
+    """
+    found = _grouped(docs, words, percent)
+    dropped = materialize(found.where("doc_id <> component_id").select("doc_id", "digest").distinct())
+    digest = F.unhex(F.sha2(F.coalesce(docs["text"], F.lit("")), 256))
+    same = (docs["doc_id"] == dropped["doc_id"]) & (digest == dropped["digest"])
+    return docs.join(small_side(dropped), same, "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
