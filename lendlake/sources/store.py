@@ -19,6 +19,7 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,9 +155,11 @@ def remove_written(spark: SparkSession, since: int, keep: int = 0) -> None:
     del _written[since:end]
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Cut the lineage of ``df`` by writing it as Parquet in the shared checkpoint folder.
 
+    With ``partition_by``, later reads that filter on these columns skip the other rows' files.
+
     The frame is read back from the written files, so later plans start from a
     plain scan whose size statistics are the files' size. (An RDD checkpoint
     would keep the estimate of the original plan, and iterative jobs that join
@@ -165,7 +168,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/lendlake-frames/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     _written.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
