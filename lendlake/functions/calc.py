@@ -145,6 +145,15 @@ def setting_int(settings: DataFrame, key: str) -> DataFrame:
     ).where(F.col("value").isNotNull())
 
 
+def spread_key(reference: str, own: str = "id") -> Column:
+    """``reference`` as the key of an outer join; where it is null, a number made from the row's ``own`` identifier.
+
+    Equal null keys would all meet in one task. Such a number may hit a real key, so the
+    caller must ignore what is joined to rows without a reference.
+    """
+    return F.coalesce(F.col(reference), F.xxhash64(own))
+
+
 def utc_text(c: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Timestamp as text in UTC (the library pins the session time zone to UTC)."""
     return F.date_format(c, fmt)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.calc import TimeLike, ci_contains, date_lit, setting_int, ts_lit
+from lendlake.functions.calc import TimeLike, ci_contains, date_lit, setting_int, spread_key, ts_lit
 from lendlake.sources.tables import LOANS, PRODUCTS, USERS, Db
 
 USER_COLUMNS = [f.name for f in USERS.fields]
@@ -86,19 +86,23 @@ def overdue_loans(db: Db, as_of: TimeLike) -> DataFrame:
     )
 
 
-def _approver_names(db: Db) -> DataFrame:
-    return db.users.select(F.col("id").alias("approved_by"), F.col("full_name").alias("approved_by_name"))
+def _with_approver(loans: DataFrame, db: Db) -> DataFrame:
+    """``loans`` with the name of the approving admin, null where there is none."""
+    names = db.users.select(F.col("id").alias("_approver"), F.col("full_name").alias("_name"))
+    keyed = loans.withColumn("_approver", spread_key("approved_by"))
+    return keyed.join(names, "_approver", "left").withColumn(
+        "approved_by_name", F.when(F.col("approved_by").isNotNull(), F.col("_name"))
+    )
 
 
 def user_loan_history(db: Db, user_id: int) -> DataFrame:
     """One user's loans, newest first, with product, category and approving admin's name."""
+    loans = db.loans.where(F.col("user_id") == F.lit(user_id)).join(
+        db.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category"),
+        "product_id",
+    )
     return (
-        db.loans.where(F.col("user_id") == F.lit(user_id))
-        .join(
-            db.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category"),
-            "product_id",
-        )
-        .join(_approver_names(db), "approved_by", "left")
+        _with_approver(loans, db)
         .select(
             "id", "loan_date", "return_date", "actual_return_date", "status",
             "product_name", "category", "approved_by_name",
@@ -243,27 +247,23 @@ def student_basics(db: Db) -> DataFrame:
 
 def loans_detailed(db: Db, as_of: TimeLike) -> DataFrame:
     """Every loan of an existing user and product with details, planned duration and real status."""
-    return (
-        db.loans.join(
-            db.users.select(
-                F.col("id").alias("user_id"), F.col("full_name").alias("user_name"),
-                F.col("email").alias("user_email"), "student_code",
-            ),
-            "user_id",
-        )
-        .join(
-            db.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category", "qr_code"),
-            "product_id",
-        )
-        .join(_approver_names(db), "approved_by", "left")
-        .select(
-            "id", "loan_date", "return_date", "actual_return_date", "status", "user_name", "user_email",
-            "student_code", "product_name", "category", "qr_code", "approved_by_name",
-            F.datediff(F.to_date("return_date"), F.to_date("loan_date")).alias("loan_duration"),
-            F.when(_status("active") & (F.col("return_date") < ts_lit(as_of)), F.lit("overdue"))
-            .otherwise(F.col("status"))
-            .alias("real_status"),
-        )
+    loans = db.loans.join(
+        db.users.select(
+            F.col("id").alias("user_id"), F.col("full_name").alias("user_name"),
+            F.col("email").alias("user_email"), "student_code",
+        ),
+        "user_id",
+    ).join(
+        db.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category", "qr_code"),
+        "product_id",
+    )
+    return _with_approver(loans, db).select(
+        "id", "loan_date", "return_date", "actual_return_date", "status", "user_name", "user_email",
+        "student_code", "product_name", "category", "qr_code", "approved_by_name",
+        F.datediff(F.to_date("return_date"), F.to_date("loan_date")).alias("loan_duration"),
+        F.when(_status("active") & (F.col("return_date") < ts_lit(as_of)), F.lit("overdue"))
+        .otherwise(F.col("status"))
+        .alias("real_status"),
     )
 
 

@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.functions.calc import to_date
-from lendlake.operators import desk, lookups, maintenance, quality, records, reports, snapshots
+from lendlake.operators import (
+    clean_load, desk, loan_book, lookups, maintenance, quality, records, reports, restore, snapshots,
+)
 from lendlake.plans import jobs
 from lendlake.sources.tables import load_db
 from lendlake.streaming import alerts, counters, summaries
@@ -47,6 +49,7 @@ PARAMS = {
     "snapshot_id": 1000,
     "snapshot_days": 90,
     "rotate_as_of": "2025-12-26 18:00:00",
+    "restore_before": "2025-12-01 00:00:00",
 }
 
 
@@ -228,6 +231,14 @@ def daily_status_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return reports.daily_status_snapshot(_db(spark, path, "users", "products", "loans", "settings"), to_date(AS_OF))
 
 
+def peak_loans_out(spark: SparkSession, path: str) -> DataFrame:
+    return loan_book.peak_loans_out(_db(spark, path, "products", "loans"))
+
+
+def loan_book_by_day(spark: SparkSession, path: str) -> DataFrame:
+    return loan_book.loan_book_by_day(_db(spark, path, "products", "loans"))
+
+
 # ---- Maintenance jobs (their result rows; the run_* functions write after-images) ----
 
 RETENTION_AS_OF = AS_OF
@@ -235,6 +246,8 @@ SNAPSHOT_ID = 1000
 SNAPSHOT_RETENTION_DAYS = 90
 # A day on which the automatic snapshot run did not happen, so the rotation has work.
 ROTATE_AS_OF = "2025-12-26 18:00:00"
+# The mishap after which products and users are restored.
+RESTORE_BEFORE = "2025-12-01 00:00:00"
 
 
 def decrement_lent_stock(spark: SparkSession, path: str) -> DataFrame:
@@ -284,6 +297,14 @@ def rotate_daily_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return snapshots.rotate_daily_snapshots(_db(spark, path, "backup_history").backup_history, ROTATE_AS_OF)
 
 
+def restore_last_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    db = _db(spark, path, "backup_history", "incremental_backup", "products", "users")
+    snapshot = restore.restore_last_snapshot(db, RESTORE_BEFORE)
+    if snapshot is None:
+        return spark.createDataFrame([], "table_name string, record_id long, source string, fields string")
+    return snapshot.records
+
+
 # ---- Constraint gates ----------------------------------------------------------------
 
 
@@ -314,6 +335,10 @@ def ingest_loan_history(spark: SparkSession, path: str) -> DataFrame:
     return quality.ingest_loan_history(db.loan_history, db.loans)
 
 
+def load_clean_database(spark: SparkSession, path: str) -> DataFrame:
+    return clean_load.load_clean_database(_db(spark, path, *clean_load.REFERENCES)).rejected
+
+
 # ---- Record images -------------------------------------------------------------------
 
 
