@@ -20,19 +20,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.calc import TimeLike, to_date, to_datetime
-from lendlake.functions.keys import dense_ids
-from lendlake.operators import desk, lookups, maintenance, quality, records, registration, reports, snapshots
+from lendlake.operators import (
+    clean_load, desk, lookups, maintenance, quality, records, registration, reports, restore, snapshots,
+)
+from lendlake.operators.desk_changes import product_updates, update_alerts
+from lendlake.plans.lending_days import run_day, run_lending_days
 from lendlake.sources.store import (
+    Commit,
     append_rows,
     materialize,
     read_current,
+    replace_rows,
     upsert,
-    upsert_partitions,
     write_once,
     write_version,
 )
-from lendlake.sources.tables import BACKUP_DATA, INCREMENTAL_BACKUP, LOANS, Db
-from lendlake.streaming.alerts import as_notifications, stock_alerts
+from lendlake.sources.tables import BACKUP_DATA, Db
 
 
 def _report(spark, rows: list[DataFrame]) -> DataFrame:
@@ -76,11 +79,10 @@ def run_overdue_sweep(db: Db, as_of: TimeLike, out_root: str) -> DataFrame:
 def run_daily_loan_summary(db: Db, day: TimeLike, out_root: str) -> DataFrame:
     """Upsert one day's per-category loan summary, keyed by (summary_date, category).
 
-    Only that day's partition is rewritten; rerunning the day leaves the table unchanged.
+    Only the files that hold that day are rewritten; rerunning the day leaves the table unchanged.
     """
     delta = reports.daily_loan_summary_for_day(db, day)
-    upsert_partitions(db.loans.sparkSession, out_root, "summary_daily_loans", delta,
-                      ["summary_date", "category"], "summary_date")
+    replace_rows(delta, out_root, "summary_daily_loans", ["summary_date", "category"])
     return delta
 
 
@@ -93,7 +95,7 @@ def run_daily_loan_summary_backfill(db: Db, lo: TimeLike, hi: TimeLike, out_root
     if current is not None:
         outside = current.where((F.col("summary_date") < F.lit(lo_d)) | (F.col("summary_date") > F.lit(hi_d)))
         delta = outside.select(*delta.columns).unionByName(delta)
-    write_version(delta, out_root, "summary_daily_loans", ["summary_date"])
+    write_version(delta.repartitionByRange("summary_date"), out_root, "summary_daily_loans")
     return delta
 
 
@@ -143,6 +145,36 @@ def run_gate(gate: quality.Gate, table: str, out_root: str) -> DataFrame:
     return gate.results
 
 
+def run_load_clean_database(db: Db, out_root: str) -> DataFrame:
+    """Write the rows of each table that may stay as its clean table, the others with their cause to its quarantine.
+
+    All tables appear in one commit. Returns the rejected rows (table_name, id, cause).
+    """
+    load, commit = clean_load.load_clean_database(db), Commit(out_root, "clean-load")
+    for table, accepted in load.accepted.items():
+        causes = load.rejected.where(F.col("table_name") == table).select("id", "cause")
+        write_version(accepted, out_root, table, commit=commit)
+        write_version(getattr(db, table).join(causes, "id"), out_root, f"{table}_quarantine", commit=commit)
+    commit.finish(db.users.sparkSession)
+    return load.rejected
+
+
+def run_restore_last_snapshot(db: Db, before: TimeLike, as_of: TimeLike, out_root: str) -> Optional[int]:
+    """Put products and users back to the last good snapshot before ``before`` and log that in the audit table.
+
+    Returns the snapshot's identifier, or None where there is no such snapshot and nothing is written.
+    """
+    snapshot = restore.restore_last_snapshot(db, before)
+    if snapshot is None:
+        return None
+    commit = Commit(out_root, "restore")
+    for table in restore.TRACKED:
+        write_version(restore.restored_table(db, snapshot, table, as_of), out_root, table, commit=commit)
+    append_rows(restore.restore_entry(db, snapshot, as_of), out_root, "audit_log", commit=commit)
+    commit.finish(db.users.sparkSession)
+    return snapshot.id
+
+
 def run_critical_extract(db: Db, out_root: str) -> dict[str, str]:
     """Emergency extract: unlocked users, shelf stock, active loans, each as its own file set."""
     return {
@@ -189,75 +221,13 @@ def _write_desk_requests(db: Db, out_root: str, kinds: Optional[tuple[str, ...]]
     return decisions, images
 
 
-def _replay_days(requests: DataFrame) -> list[dt.date]:
-    return sorted(r[0] for r in requests.select(F.to_date("ts")).distinct().collect())
-
-
 def run_replay_by_day(db: Db, out_root: str, max_days: Optional[int] = None) -> list[dt.date]:
-    """Replay all desk requests in time order, committing one day at a time.
-
-    Each day's decisions, changed and new loans, products and history rows go
-    to ``<out_root>/replay/day=<day>/``; the day is committed by appending it to
-    ``<out_root>/replay_progress`` last. A restart reads that marker, rebuilds
-    the state from the committed days and continues with the first day not
-    committed, so no request is decided twice. ``max_days`` stops after that
-    many days (a planned stop). Returns the days run now.
+    """Replay all desk requests in time order, committing one day at a time; returns the days run now.
+
+    A restart goes on with the first day not committed, so no request is decided twice. ``max_days`` stops after that
+    many days (a planned stop).
     """
-    spark = db.loans.sparkSession
-    progress = read_current(spark, out_root, "replay_progress")
-    done = set() if progress is None else {r[0] for r in progress.collect()}
-    loans, products = db.loans, db.products
-    history_top = int(db.loan_history.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]) if db.loan_history else 0
-
-    def load_day(day: dt.date):
-        folder = os.path.join(out_root, "replay", f"day={day.isoformat()}")
-        changed = spark.read.schema(LOANS).parquet(os.path.join(folder, "loans_changed"))
-        day_products = spark.read.schema(db.products.schema).parquet(os.path.join(folder, "products"))
-        top = spark.read.parquet(os.path.join(folder, "loan_history_new")).agg(F.max("id")).first()[0]
-        return changed, day_products, top
-
-    for day in sorted(done):
-        changed, products, top = load_day(day)
-        loans = upsert(loans, changed, ["id"])
-        history_top = max(history_top, int(top or 0))
-    ran = []
-    for day in _replay_days(db.desk_requests):
-        if day in done:
-            continue
-        if max_days is not None and len(ran) >= max_days:
-            break
-        state = db.replace(
-            loans=loans,
-            products=products,
-            loan_history=spark.createDataFrame([(history_top,)], "id long"),
-        )
-        decisions = materialize(desk.decide_requests(state, _day_requests(db, day)).decisions)
-        images = desk.desk_after_images(state, decisions)
-        touched = decisions.where(F.col("loan_id").isNotNull()).select(F.col("loan_id").alias("id")).distinct()
-        folder = os.path.join(out_root, "replay", f"day={day.isoformat()}")
-        decisions.write.mode("overwrite").parquet(os.path.join(folder, "decisions"))
-        images.loans.join(touched, "id", "left_semi").write.mode("overwrite").parquet(
-            os.path.join(folder, "loans_changed")
-        )
-        images.products.write.mode("overwrite").parquet(os.path.join(folder, "products"))
-        images.history.write.mode("overwrite").parquet(os.path.join(folder, "loan_history_new"))
-        done.add(day)
-        write_version(spark.createDataFrame([(d,) for d in sorted(done)], "day date"), out_root, "replay_progress")
-        changed, products, top = load_day(day)
-        loans = upsert(loans, changed, ["id"])
-        history_top = max(history_top, int(top or 0))
-        ran.append(day)
-    return ran
-
-
-def replay_decisions(spark, out_root: str) -> Optional[DataFrame]:
-    """All committed decisions of a day-by-day replay."""
-    progress = read_current(spark, out_root, "replay_progress")
-    if progress is None:
-        return None
-    days = sorted(r[0] for r in progress.collect())
-    frames = [spark.read.parquet(os.path.join(out_root, "replay", f"day={d.isoformat()}", "decisions")) for d in days]
-    return _report(spark, frames)
+    return run_lending_days(db, db.desk_requests, out_root, sweep=False, max_days=max_days)
 
 
 # ---- Composite runs ----------------------------------------------------------------------
@@ -335,22 +305,6 @@ def _day_requests(db: Db, day: TimeLike) -> DataFrame:
     return db.desk_requests.where(F.to_date("ts") == F.lit(to_date(day)))
 
 
-def _stock_changes(db: Db, decisions: DataFrame) -> DataFrame:
-    """Each accepted stock change of the day as a product change-feed row (old and new stock)."""
-    moves = decisions.where(F.col("stock_product_id").isNotNull() & (F.col("stock_change") != 0))
-    names = db.products.select(F.col("id").alias("stock_product_id"), "name")
-    return moves.join(names, "stock_product_id", "left").select(
-        F.col("request_id").alias("id"),
-        F.lit("products").alias("table_name"),
-        F.col("stock_product_id").alias("record_id"),
-        F.lit("UPDATE").alias("action"),
-        F.to_json(F.struct("name", (F.col("stock_after") - F.col("stock_change")).alias("stock"))).alias("old_data"),
-        F.to_json(F.struct("name", F.col("stock_after").alias("stock"))).alias("new_data"),
-        F.col("ts").alias("changed_at"),
-        F.lit(False).alias("backed_up"),
-    )
-
-
 def _day_close_rows(decisions: DataFrame, alerts: DataFrame, swept: DataFrame) -> DataFrame:
     by_decision = decisions.groupBy(F.concat_ws(":", "kind", "decision").alias("item")).agg(F.count(F.lit(1)).alias("n"))
     by_alert = alerts.groupBy("type").agg(F.count(F.lit(1)).alias("n"))
@@ -370,29 +324,13 @@ def desk_day_close_report(db: Db, day: TimeLike) -> DataFrame:
     raised by the day's stock changes, and loans the end-of-day sweep turns overdue."""
     decisions = materialize(desk.decide_requests(db, _day_requests(db, day)).decisions)
     images = desk.desk_after_images(db, decisions)
-    alerts = stock_alerts(_stock_changes(db, decisions), db.settings, db.users)
+    alerts = update_alerts(db, product_updates(db, decisions))
     return _day_close_rows(decisions, alerts, maintenance.overdue_sweep(db.replace(loans=images.loans), _end_of_day(day)))
 
 
 def desk_day_close(db: Db, day: TimeLike, out_root: str) -> DataFrame:
     """Replay the day's requests, log their stock changes and alert admins on them, then sweep overdue loans.
 
-    Returns the rows of :func:`desk_day_close_report`, taken from what was written.
+    All of it appears in one commit. Returns the rows of :func:`desk_day_close_report`, taken from what was written.
     """
-    spark = db.users.sparkSession
-    decisions, images = _write_desk_requests(db, out_root, None, _day_requests(db, day))
-    changes = _stock_changes(db, decisions).withColumnRenamed("id", "request_id")
-    feed = materialize(
-        dense_ids(changes, [F.col("changed_at"), F.col("request_id")], db.incremental_backup.agg(F.max("id")), "id")
-        .select(*INCREMENTAL_BACKUP.names)
-    )
-    append_rows(feed, out_root, "incremental_backup")
-    alerts = materialize(stock_alerts(feed, db.settings, db.users))
-    notes = as_notifications(alerts, db.notifications.agg(F.max("id")))
-    append_rows(notes, out_root, "notifications")
-    after = db.replace(
-        loans=read_current(spark, out_root, "loans", LOANS),
-        loan_history=db.loan_history.unionByName(images.history),
-        notifications=db.notifications.unionByName(notes),
-    )
-    return _day_close_rows(decisions, alerts, run_overdue_sweep(after, _end_of_day(day), out_root))
+    return _day_close_rows(*run_day(db, db.desk_requests, out_root, to_date(day), f"close-{to_date(day)}", sweep=True))

@@ -9,14 +9,17 @@ use the operator functions directly.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendlake.functions.calc import to_date
 from lendlake.operators import (
-    clean_load, desk, loan_book, lookups, maintenance, quality, records, reports, restore, snapshots,
+    clean_load, desk, desk_changes, loan_book, lookups, maintenance, quality, records, reports, restore, snapshots,
 )
-from lendlake.plans import jobs
+from lendlake.plans import jobs, lending_days
+from lendlake.sources.store import checkpoint_dir
 from lendlake.sources.tables import load_db
 from lendlake.streaming import alerts, counters, summaries
 
@@ -388,6 +391,35 @@ def replay_desk_requests(spark: SparkSession, path: str) -> DataFrame:
     return desk.replay_desk_requests(_db(spark, path, *DESK_TABLES))
 
 
+def capture_desk_changes(spark: SparkSession, path: str) -> DataFrame:
+    return desk_changes.capture_desk_changes(_db(spark, path, *DESK_TABLES))
+
+
+def stock_alerts_from_desk(spark: SparkSession, path: str) -> DataFrame:
+    return desk_changes.stock_alerts_from_desk(_db(spark, path, *DESK_TABLES))
+
+
+# The next two commit every day to a folder of their own, as a run on real tables does.
+COUNTER_TABLES = ("counter_requests", "users", "products", "loans", "settings")
+
+
+def _fresh_folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def replay_desk_requests_by_day(spark: SparkSession, path: str) -> DataFrame:
+    db, folder = _db(spark, path, *COUNTER_TABLES), _fresh_folder(spark, "replay")
+    requests = db.counter_requests.where(F.col("kind").isin("borrow", "return", "adjust"))
+    lending_days.run_lending_days(db, requests, folder, sweep=False)
+    return lending_days.decisions_by_day(db, folder)
+
+
+def run_lending_week(spark: SparkSession, path: str) -> DataFrame:
+    db, folder = _db(spark, path, *COUNTER_TABLES), _fresh_folder(spark, "week")
+    lending_days.run_lending_days(db, db.counter_requests, folder)
+    return lending_days.loan_changes_so_far(db, folder)
+
+
 # ---- Stream jobs, evaluated over the tables as they are now ---------------------------
 # The streaming runs (lendlake.streaming) give the same rows once caught up.
 

@@ -11,6 +11,12 @@ Rows that a job only adds to a table are written as ``v<N>-from-<first id>``
 beside its versions and read together with the newest version before them. A
 job that is repeated from the same state gives its rows the same ids, so its
 later attempt takes the place of the earlier one.
+
+A job that changes few rows writes only the files that hold them: its version,
+``v<N>-with-<list>``, names a list of older files that still belong to the table.
+
+Versions named ``...-in-<commit>`` belong together: readers see none of them until
+the commit is finished, and then all of them.
 """
 
 from __future__ import annotations
@@ -20,12 +26,54 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Optional
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v(\d{8})(?:-from-(\d+))?$")
+_VERSION = re.compile(r"^v(\d{8})(?:-from-(\d+))?(?:-with-(\w+))?(?:-in-(\w+))?$")
+_COMMITS, _FILE_LISTS = "_commits", "_files"
+MOST_FILES = 2_000  # a table with more files than this is written anew as a whole
+
+
+@dataclass
+class Version:
+    """One folder of a table: all its rows, or rows added to those before (``first`` is their first id)."""
+
+    number: int
+    path: str
+    done: bool
+    first: Optional[str]
+    kept: Optional[str]
+
+
+class Commit:
+    """Table versions under ``root`` that appear together when :meth:`finish` is called.
+
+    ``label`` says what the commit stands for, such as the day that a job has dealt with.
+    """
+
+    def __init__(self, root: str, label: str) -> None:
+        self.root, self.label, self.id = root, label, uuid.uuid4().hex
+
+    def finish(self, spark: SparkSession) -> None:
+        path = os.path.join(self.root, _COMMITS, f"{self.label}.{self.id}")
+        spark.createDataFrame([(self.label,)], "label string").coalesce(1).write.mode("errorifexists").parquet(path)
+
+
+def finished_commits(spark: SparkSession, root: str) -> dict[str, str]:
+    """The labels of all finished commits under ``root``, by commit id."""
+    fs, folder = _fs(spark, os.path.join(root, _COMMITS))
+    if not fs.exists(folder):
+        return {}
+    jvm, found = spark.sparkContext._jvm, {}
+    for status in fs.listStatus(folder):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            label, _, commit = status.getPath().getName().rpartition(".")
+            found[commit] = label
+    return found
 
 
 def _fs(spark: SparkSession, path: str):
@@ -39,25 +87,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, bool, Optional[str], str]]:
-    """Number, whether committed, first id if it holds added rows, and path of all that was written, in order."""
+def _versions(spark: SparkSession, table_dir: str) -> list[Version]:
+    """All that was written of a table, in order."""
     fs, p = _fs(spark, table_dir)
     if not fs.exists(p):
         return []
     jvm = spark.sparkContext._jvm
-    out = []
+    out, commits = [], None
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         m = _VERSION.match(name)
         if m:
+            number, first, kept, commit = m.groups()
             done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            out.append((int(m.group(1)), done, m.group(2), os.path.join(table_dir, name)))
-    return sorted(out, key=lambda version: version[0])
+            if commit is not None:
+                commits = finished_commits(spark, os.path.dirname(table_dir)) if commits is None else commits
+                done = done and commit in commits
+            out.append(Version(int(number), os.path.join(table_dir, name), done, first, kept))
+    return sorted(out, key=lambda version: version.number)
 
 
 def current_version(spark: SparkSession, root: str, table: str) -> Optional[str]:
     """Path of the newest committed version of ``table`` under ``root``, or None."""
-    whole = [path for _, done, first, path in _versions(spark, os.path.join(root, table)) if done and first is None]
+    whole = [v.path for v in _versions(spark, os.path.join(root, table)) if v.done and v.first is None]
     return whole[-1] if whole else None
 
 
@@ -65,40 +117,43 @@ def read_current(spark: SparkSession, root: str, table: str, schema=None,
                  base: Optional[DataFrame] = None) -> Optional[DataFrame]:
     """The newest version of ``table`` with all rows added since; ``base`` stands in for a missing version."""
     whole, added = None, {}
-    for _, done, first, path in _versions(spark, os.path.join(root, table)):
-        if done and first is None:
-            whole, added = path, {}
-        elif done:
-            added[first] = path
+    for version in _versions(spark, os.path.join(root, table)):
+        if version.done and version.first is None:
+            whole, added = version, {}
+        elif version.done:
+            added[version.first] = version.path
     reader = spark.read.schema(schema) if schema is not None else spark.read
     if whole is not None:
-        return reader.parquet(whole, *added.values())
+        kept = []
+        if whole.kept is not None:
+            kept = [r[0] for r in spark.read.parquet(os.path.join(root, table, _FILE_LISTS, whole.kept)).collect()]
+        return reader.parquet(whole.path, *kept, *added.values())
     if not added:
         return base
     rows = reader.parquet(*added.values())
     return rows if base is None else base.unionByName(rows)
 
 
-def append_rows(df: DataFrame, root: str, table: str, id_col: str = "id") -> Optional[str]:
+def _next_path(spark: SparkSession, root: str, table: str, suffix: str = "", commit: Optional[Commit] = None) -> str:
+    existing = _versions(spark, os.path.join(root, table))
+    number = existing[-1].number + 1 if existing else 1
+    return os.path.join(root, table, f"v{number:08d}{suffix}" + (f"-in-{commit.id}" if commit else ""))
+
+
+def append_rows(df: DataFrame, root: str, table: str, id_col: str = "id", commit: Optional[Commit] = None) -> Optional[str]:
     """Add ``df``, whose ids continue those of ``table``, to it; None if there are no rows."""
     first = df.agg(F.min(id_col)).first()[0]
     if first is None:
         return None
-    table_dir = os.path.join(root, table)
-    existing = _versions(df.sparkSession, table_dir)
-    path = os.path.join(table_dir, f"v{existing[-1][0] + 1 if existing else 1:08d}-from-{first}")
+    path = _next_path(df.sparkSession, root, table, f"-from-{first}", commit)
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def write_version(df: DataFrame, root: str, table: str, partition_by: Optional[list[str]] = None,
-                  fmt: str = "parquet") -> str:
+                  fmt: str = "parquet", commit: Optional[Commit] = None) -> str:
     """Write ``df`` as the next version of ``table`` (Parquet, or text for one string column)."""
-    spark = df.sparkSession
-    table_dir = os.path.join(root, table)
-    existing = _versions(spark, table_dir)
-    nxt = (existing[-1][0] + 1) if existing else 1
-    path = os.path.join(table_dir, f"v{nxt:08d}")
+    path = _next_path(df.sparkSession, root, table, "", commit)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -106,6 +161,37 @@ def write_version(df: DataFrame, root: str, table: str, partition_by: Optional[l
     return path
 
 
+def replace_rows(rows: DataFrame, root: str, table: str, keys: list[str], base: Optional[DataFrame] = None,
+                 commit: Optional[Commit] = None) -> str:
+    """Put ``rows`` in the place of those with their ``keys``, or add them where there are none.
+
+    Only the files that hold such keys are read whole and written anew; the next version lists all others as they are.
+    ``base`` stands in for a table without a version. Rows are written in the order of their keys, so that later
+    changes to neighbouring keys touch few files.
+    """
+    spark = rows.sparkSession
+    rows = materialize(rows)
+    current = read_current(spark, root, table, rows.schema, base)
+    if current is None:
+        return write_version(rows.repartitionByRange(*keys), root, table, commit=commit)
+    places = current.select(*keys, F.input_file_name().alias("_file"))
+    hit = places.join(rows.select(*keys), keys, "left_semi").select("_file").distinct()
+    touched = {r["_file"] for r in hit.collect()}  # names of files, which the driver lists anyway
+    files = current.inputFiles()
+    kept = [f for f in files if f not in touched] if len(files) <= MOST_FILES else []
+    gone = sorted(set(files) - set(kept))
+    old = spark.read.schema(rows.schema).parquet(*map(unquote, gone)) if gone else None  # the names are URIs
+    suffix = ""
+    if kept:
+        name = uuid.uuid4().hex
+        listed = spark.createDataFrame([(unquote(f),) for f in kept], "file string").coalesce(1)
+        listed.write.mode("errorifexists").parquet(os.path.join(root, table, _FILE_LISTS, name))
+        suffix = f"-with-{name}"
+    path = _next_path(spark, root, table, suffix, commit)
+    upsert(old, rows, keys).repartitionByRange(*keys).write.mode("errorifexists").parquet(path)
+    return path
+
+
 def write_once(df: DataFrame, path: str) -> bool:
     """Write ``df`` as the first version under ``path`` unless a finished one is there; True when written.
 
@@ -178,23 +264,3 @@ def upsert(target: Optional[DataFrame], delta: DataFrame, keys: list[str]) -> Da
     if target is None:
         return delta
     return target.join(delta.select(*keys), keys, "left_anti").unionByName(delta)
-
-
-def upsert_partitions(spark: SparkSession, root: str, table: str, delta: DataFrame, keys: list[str],
-                      partition_col: str) -> str:
-    """Upsert ``delta`` into a date-partitioned table, touching only the partitions it names.
-
-    Only the affected partitions of the current version are read, merged and
-    written to a staging folder; the merged partitions plus every untouched
-    partition form the next version. No partition is rewritten in place.
-    """
-    current = current_version(spark, root, table)
-    delta = materialize(delta)
-    if current is None:
-        return write_version(delta, root, table, [partition_col])
-    old = spark.read.parquet(current)
-    touched = delta.select(partition_col).distinct()
-    old_touched = old.join(F.broadcast(touched), partition_col, "left_semi")
-    untouched = old.join(F.broadcast(touched), partition_col, "left_anti")
-    merged = upsert(old_touched.select(*delta.columns), delta, keys)
-    return write_version(untouched.select(*delta.columns).unionByName(merged), root, table, [partition_col])

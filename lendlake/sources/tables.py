@@ -94,6 +94,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "audit_log": AUDIT_LOG,
     "incremental_backup": INCREMENTAL_BACKUP,
     "desk_requests": DESK_REQUESTS,
+    "counter_requests": DESK_REQUESTS,
     "reading_events": READING_EVENTS,
     "settings": SETTINGS,
     "backup_history": BACKUP_HISTORY,
@@ -138,6 +139,7 @@ class Db:
     audit_log: Optional[DataFrame] = None
     incremental_backup: Optional[DataFrame] = None
     desk_requests: Optional[DataFrame] = None
+    counter_requests: Optional[DataFrame] = None
     reading_events: Optional[DataFrame] = None
     settings: Optional[DataFrame] = None
     backup_history: Optional[DataFrame] = None

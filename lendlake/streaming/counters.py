@@ -21,7 +21,7 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendlake.sources.store import materialize, read_current, upsert, write_version
+from lendlake.sources.store import materialize, replace_rows
 from lendlake.streaming.feeds import read_epochs, run_stream, stream_table, write_epoch
 
 BLOCK = 1 << 16
@@ -89,7 +89,6 @@ def run_reading_counters_stream(spark: SparkSession, events_path: str, out_root:
         stored = read_epochs(spark, out_root, "reading_event_store", before=epoch_id + 1)
         touched = batch.select("device").distinct()
         fresh = materialize(reading_counters(stored.join(touched, "device", "left_semi")))
-        current = read_current(spark, out_root, "reading_counters")
-        write_version(upsert(current, fresh, ["device"]), out_root, "reading_counters")
+        replace_rows(fresh, out_root, "reading_counters", ["device"])
 
     return run_stream(events, handle, checkpoint, available_now, "reading_counters")

@@ -19,7 +19,7 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.sources.store import materialize, read_current, upsert_partitions
+from lendlake.sources.store import materialize, read_current, replace_rows
 from lendlake.sources.tables import load_db
 from lendlake.streaming.feeds import read_epochs, run_stream, stream_table, write_epoch
 
@@ -93,7 +93,7 @@ def run_daily_summary_stream(spark: SparkSession, loans_path: str, tables_path:
         delta = loan_count.join(users, KEYS, "left").fillna(0, subset=["unique_users"]).select(
             *KEYS, F.col("loan_count").cast("long"), F.col("unique_users").cast("long")
         )
-        upsert_partitions(spark, out_root, "summary_daily_loans", delta, KEYS, "summary_date")
+        replace_rows(delta, out_root, "summary_daily_loans", KEYS)
         batch.unpersist()
 
     return run_stream(rows, handle, checkpoint, available_now, "daily_loan_summary")
@@ -108,7 +108,7 @@ def run_daily_summary_approx_stream(spark: SparkSession, loans_path: str, tables
     agg = daily_loan_summary_approx(loans, products)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        upsert_partitions(spark, out_root, "summary_daily_loans_approx", batch, KEYS, "summary_date")
+        replace_rows(batch, out_root, "summary_daily_loans_approx", KEYS)
 
     query = (
         agg.writeStream.outputMode("update")
