@@ -6,6 +6,8 @@ import datetime as dt
 
 import pandas as pd
 
+CHANGE_COLUMNS = ["loan_id", "action", "user_id", "product_id", "old_status", "new_status", "changed_at"]
+
 
 def fold(tables: dict[str, pd.DataFrame], kinds=None) -> dict[int, dict]:
     users = set(tables["users"]["id"].dropna().astype(int))
@@ -92,3 +94,35 @@ def fold(tables: dict[str, pd.DataFrame], kinds=None) -> dict[int, dict]:
             row["decision"] = "unknown"
         out[rid] = row
     return out
+
+
+def fold_week(tables: dict[str, pd.DataFrame]) -> list[tuple]:
+    """The status changes of loans when the requests are folded day by day, with a sweep at the end of each day."""
+    tables = {n: t.copy() for n, t in tables.items()}
+    requests, changes = tables["desk_requests"].drop_duplicates("request_id"), []
+    for day, today in requests.groupby(requests.ts.dt.date):
+        decided = fold({**tables, "desk_requests": today})
+        loans, products = tables["loans"].set_index("id"), tables["products"].set_index("id")
+        for r in today.sort_values(["ts", "request_id"]).itertuples():
+            d = decided[r.request_id]
+            if d["stock_after"] is not None:
+                touched = d["product_id"] if r.kind == "return" else r.product_id
+                products.loc[int(touched), "stock"] = d["stock_after"]
+            if d["decision"] != "accepted":
+                continue
+            if r.kind == "borrow":
+                due = None if pd.isna(r.days) else r.ts + pd.Timedelta(days=int(r.days))
+                new = {"user_id": r.user_id, "product_id": r.product_id, "status": "active", "return_date": due}
+                loans = pd.concat([loans, pd.DataFrame([new], index=[d["loan_id"]])])
+                changes.append((d["loan_id"], "created", int(r.user_id), int(r.product_id), None, "active", r.ts))
+            else:
+                loan = loans.loc[d["loan_id"]]
+                loans.loc[d["loan_id"], "status"] = "returned"
+                changes.append((d["loan_id"], "returned", int(loan.user_id), int(loan.product_id), "active", "returned", r.ts))
+        night = pd.Timestamp(day, tz="UTC") + pd.Timedelta(days=1)
+        late = (loans.status == "active") & (pd.to_datetime(loans.return_date, utc=True) < night)
+        for i, loan in loans[late].iterrows():
+            changes.append((i, "overdue", int(loan.user_id), int(loan.product_id), "active", "overdue", night))
+        loans.loc[late, "status"] = "overdue"
+        tables["loans"], tables["products"] = loans.rename_axis("id").reset_index(), products.reset_index()
+    return sorted(changes, key=str)
