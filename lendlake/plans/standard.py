@@ -443,6 +443,10 @@ def reading_counters_stream(spark: SparkSession, path: str) -> DataFrame:
     return counters.reading_counters(_db(spark, path, "reading_events").reading_events)
 
 
+def reading_counters_history(spark: SparkSession, path: str) -> DataFrame:
+    return counters.reading_counters_history(_db(spark, path, "reading_events").reading_events)
+
+
 # ---- Composite runs (their reports; lendlake.plans.jobs performs the writes) ---------------
 
 DESK_DAY = "2026-01-01"

@@ -21,8 +21,9 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendlake.functions.keys import global_prefix_sums
 from lendlake.sources.store import materialize, replace_rows
-from lendlake.streaming.feeds import read_epochs, run_stream, stream_table, write_epoch
+from lendlake.streaming.feeds import DEVICE_BUCKET, read_buckets, run_stream, stream_table, write_buckets
 
 BLOCK = 1 << 16
 
@@ -74,19 +75,75 @@ def reading_counters(events: DataFrame, block: int = BLOCK) -> DataFrame:
     return devices.join(per_device, "device", "left").fillna(0, subset=["uploaded", "pending", "read"])
 
 
+def reading_counters_history(events: DataFrame) -> DataFrame:
+    """The counters of each device right after every distinct event, also after those that change nothing.
+
+    Events are cut into ranges of (device, seq), so a device with very many of them is spread over many tasks. Within a
+    range, running sums start anew with every reset. What a range that begins between two resets takes over from those
+    before it is worked out from one summary per range. From a value ``p`` on, the clamped walk stands at
+    ``max(p + S, S - lowest S so far)``, with S the plain sum of the steps since.
+    """
+    spark = events.sparkSession
+    order = [F.col("device"), F.col("seq")]
+    reset = (F.col("kind") == "reset").cast("long")
+    ev = global_prefix_sums(events.dropDuplicates(["device", "seq"]), order, {"resets": reset})
+    ev = ev.withColumn("span", F.col("resets") + reset)  # all events from one reset to the next
+    firsts = (
+        ev.where((F.col("kind") == "read") & F.col("path").isNotNull())
+        .groupBy("device", "span", "path").agg(F.min("seq").alias("seq"))
+        .select("device", "seq", F.lit(1).alias("first_read"))
+    )
+    upload = (F.col("kind") == "upload") & (F.lower("extension") == "pdf")
+    steps = ev.join(firsts, ["device", "seq"], "left").select(
+        "device", "seq", "ts", "kind", "span",
+        F.when(upload, 1).otherwise(0).alias("up"), F.coalesce("first_read", F.lit(0)).alias("down"),
+    )
+    ranges = materialize(steps.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    so_far = Window.partitionBy("range", "device", "span").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    walked = ranges.select(
+        "*", F.sum("up").over(so_far).alias("uploaded"), F.sum("down").over(so_far).alias("done")
+    ).withColumn("total", F.col("uploaded") - F.col("done")).withColumn("lowest", F.min("total").over(so_far))
+
+    # The first and the last span of every range, in order: one row per range reaches this process.
+    key = F.struct("device", "start")
+    figures = F.struct("device", "span", "end.*")
+    ends = (
+        walked.groupBy("range", "device", "span")
+        .agg(F.min("seq").alias("start"), F.max_by(F.struct("uploaded", "done", "total", "lowest"), "seq").alias("end"))
+        .groupBy("range").agg(F.min_by(figures, key).alias("first"), F.max_by(figures, key).alias("last"))
+    )
+    carried, before = [], None
+    for r in ends.orderBy("range").collect():
+        first, last = r["first"], r["last"]
+        same = before is not None and (first["device"], first["span"]) == before[:2]
+        if same:
+            carried.append((r["range"], *before))
+        goes_on = same and last == first
+        up, read, pending = before[2:] if goes_on else (0, 0, 0)
+        pending = max(pending + last["total"], last["total"] - last["lowest"])
+        before = (last["device"], last["span"], up + last["uploaded"], read + last["done"], pending)
+    taken = spark.createDataFrame(carried, "range int, device string, span long, up0 long, read0 long, pending0 long")
+    counted = walked.join(F.broadcast(taken), ["range", "device", "span"], "left").fillna(0, ["up0", "read0", "pending0"])
+    return counted.select(
+        "device", "seq", "ts", "kind", (F.col("uploaded") + F.col("up0")).alias("uploaded"),
+        F.greatest(F.col("pending0") + F.col("total"), F.col("total") - F.col("lowest")).alias("pending"),
+        (F.col("done") + F.col("read0")).alias("read"),
+    )
+
+
 def run_reading_counters_stream(spark: SparkSession, events_path: str, out_root: str, checkpoint: str,
                                 available_now: bool = True, max_files_per_trigger: Optional[int] = None):
     """Stream reading events and keep ``<out_root>/reading_counters`` current.
 
     Each micro-batch stores its events, then recomputes the counters of the
-    devices it touched from all their stored events, so an event that arrives
-    late is still applied in seq order; the counters table is upserted by device.
+    devices it touched from their stored events, which lie in buckets by device, so
+    an event that arrives late is still applied in seq order; the counters table is upserted by device.
     """
     events = stream_table(spark, events_path, "reading_events", max_files_per_trigger)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch.dropDuplicates(["device", "seq"]), out_root, "reading_event_store", epoch_id)
-        stored = read_epochs(spark, out_root, "reading_event_store", before=epoch_id + 1)
+        write_buckets(batch.dropDuplicates(["device", "seq"]), out_root, "reading_event_store", DEVICE_BUCKET, epoch_id)
+        stored = read_buckets(spark, out_root, "reading_event_store", batch, DEVICE_BUCKET, before=epoch_id + 1)
         touched = batch.select("device").distinct()
         fresh = materialize(reading_counters(stored.join(touched, "device", "left_semi")))
         replace_rows(fresh, out_root, "reading_counters", ["device"])

@@ -8,6 +8,7 @@ arrives; the second file holds late or repeated rows where that matters.
 from __future__ import annotations
 
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from lendlake.sources.store import read_current
 from lendlake.sources.tables import load_db, table_path
 from lendlake.streaming import alerts, capture, counters, summaries
-from lendlake.streaming.feeds import read_epochs
+from lendlake.streaming.feeds import ID_BUCKET, highest_id, read_buckets, read_epochs, write_buckets
 
 from conftest import data_dir
 
@@ -148,3 +149,46 @@ def test_captures_share_one_change_feed(spark, scratch_dir):
     for table, changes in capture.CAPTURES.items():
         assert sum(r.table_name == table for r in rows) == changes(audit).count() > 0
     assert len({r.id for r in rows}) == len(rows)
+
+
+def test_counters_history_across_ranges(spark):
+    """Most events belong to one device, so its walk runs through several ranges."""
+    rng = random.Random(3)
+    rows = []
+    for device, events in (("busy", 900), ("calm", 60), ("éven", 40)):
+        for seq in range(1, events + 1):
+            kind = rng.choices(["upload", "read", "reset", "other"], [10, 14, 0.1 if device == "busy" else 1, 1])[0]
+            path = rng.choice([None, *(f"/p{i}" for i in range(300))])
+            rows.append((device, seq, kind, path, rng.choice(["pdf", "PDF", "jpg", None])))
+    want, state = [], {}
+    for device, seq, kind, path, extension in rows:
+        up, pending, read, paths = state.get(device, (0, 0, 0, frozenset()))
+        if kind == "reset":
+            up, pending, read, paths = 0, 0, 0, frozenset()
+        elif kind == "upload" and (extension or "").lower() == "pdf":
+            up, pending = up + 1, pending + 1
+        elif kind == "read" and path is not None and path not in paths:
+            pending, read, paths = max(pending - 1, 0), read + 1, paths | {path}
+        state[device] = up, pending, read, paths
+        want.append((device, seq, kind, up, pending, read))
+    events = spark.createDataFrame(rows + rows[:50], "device string, seq long, kind string, path string, extension string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = counters.reading_counters_history(events.withColumn("ts", F.lit("2026-01-01").cast("timestamp"))).drop("ts")
+        assert sorted(map(tuple, got.collect())) == sorted(want)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_batches_read_only_the_buckets_they_touch(spark, scratch_dir):
+    for epoch, ids in enumerate(([1, 2], [5_000_001], [5_000_002, 7])):
+        rows = spark.createDataFrame([(i,) for i in ids], "id long")
+        earlier = read_buckets(spark, scratch_dir, "t", rows, ID_BUCKET, before=epoch)
+        if epoch == 2:
+            assert sorted(r.id for r in earlier.collect()) == [1, 2, 5_000_001]
+        if epoch == 1:
+            assert earlier.count() == 0
+        write_buckets(rows, scratch_dir, "t", ID_BUCKET, epoch)
+    assert highest_id(spark, scratch_dir, "t", before=2) == 5_000_001
+    assert highest_id(spark, scratch_dir, "t", before=3) == 5_000_002
+    assert highest_id(spark, scratch_dir, "none", before=3) == 0
