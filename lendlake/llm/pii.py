@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SPAN = "struct<start: int, end: int, found: string>"
+SPAN = "struct<start: int, end: int, found: string, before: string>"
 
 # Countries by the length of their bank account numbers.
 IBAN_LENGTHS = {
@@ -66,6 +66,8 @@ CHECKS = {
 # How sure a span is by itself; checksums speak for cards and bank accounts.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9, "account": 0.3}
 CONTEXT_CHARS = 40
+CONTEXT_MATCHES = 8  # of at least five characters each
+RUN = 64
 CONTEXT_GAIN = 0.3
 CONTEXT_FOR = (
     r"(?i)\b(e-?mail|mail|contact|kontakt|contacto|phone|tel|call|mobile|telefon|teléfono|card|visa|karte|carte|"
@@ -74,32 +76,68 @@ CONTEXT_FOR = (
 CONTEXT_AGAINST = r"(?i)\b(version|release|isbn|order|invoice|example|section)\b"
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once even if functions over arrays use it for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_sums(numbers: Column, levels: int = 2) -> Column:
+    """For every element of an array the sum of those before it.
+
+    Adding to an array copies it, so only short runs are added up element by element, and
+    then the totals of the runs in the same way: the time grows in proportion to the array.
+    """
+
+    def add(state: Column, x: Column) -> Column:
+        return F.struct((state["sum"] + x).alias("sum"), F.concat(state["before"], F.array(state["sum"])).alias("before"))
+
+    def short(run: Column) -> Column:
+        start = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(run, start, add, lambda state: state["before"])
+
+    def long(numbers: Column) -> Column:
+        last = F.greatest(F.floor((F.size(numbers) - 1) / RUN), F.lit(0)).cast("int")
+        runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(numbers, i * RUN + 1, RUN))
+        return _bound(runs, lambda runs: F.flatten(F.zip_with(
+            F.transform(runs, short),
+            _running_sums(F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda a, b: a + b)), levels - 1),
+            lambda sums, start: F.transform(sums, lambda x: x + start),
+        )))
+
+    return _bound(numbers, long) if levels else short(numbers)
+
+
 def _matches(kind: str) -> Column:
-    """All matches of a kind in the column ``text`` with their positions, confirmed by its check."""
+    """All matches of a kind in the column ``text``: positions, the match, and the characters before it."""
     pattern = PATTERNS[kind]
     pieces = F.split("text", pattern, -1)
     found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-
-    def add(state: Column, match: Column) -> Column:
-        start = state["at"] + F.length(match["piece"])
-        end = start + F.length(match["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), match["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
     matches = F.filter(
         F.arrays_zip(pieces.alias("piece"), found.alias("found")), lambda m: m["found"].isNotNull()
     )
-    spans = F.aggregate(matches, empty, add, lambda state: state["spans"])
-    return F.when(F.expr(HINTS[kind]), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+    def before(matches: Column, m: Column, i: Column) -> Column:
+        # A match has five characters or more, so a few of them and what lies between reach back far enough.
+        near = F.slice(matches, F.greatest(i - CONTEXT_MATCHES, F.lit(0)) + 1, F.least(i, F.lit(CONTEXT_MATCHES)))
+        text = F.concat(F.array_join(F.transform(near, lambda n: F.concat(n["piece"], n["found"])), ""), m["piece"])
+        return F.right(text, F.lit(CONTEXT_CHARS))
+
+    def place(matches: Column) -> Column:
+        starts = _running_sums(F.transform(matches, lambda m: F.length(m["piece"]) + F.length(m["found"])))
+        return _bound(starts, lambda starts: F.transform(matches, lambda m, i: F.struct(
+            (F.get(starts, i) + F.length(m["piece"])).alias("start"),
+            (F.get(starts, i) + F.length(m["piece"]) + F.length(m["found"])).alias("end"),
+            m["found"].alias("found"), before(matches, m, i).alias("before"),
+        )))
+
+    return F.when(F.expr(HINTS[kind]), _bound(matches, place)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _scored(kind: str) -> str:
     """SQL for the confirmed spans of a kind, each with the score that its context gives it."""
-    before = f"substr(text, greatest(s.start - {CONTEXT_CHARS}, 0) + 1, least(s.start, {CONTEXT_CHARS}))"
     score = (
-        f"{SCORES[kind]}D + if({before} rlike r'{CONTEXT_FOR}', {CONTEXT_GAIN}D, 0D)"
-        f" - if({before} rlike r'{CONTEXT_AGAINST}', {CONTEXT_GAIN}D, 0D)"
+        f"{SCORES[kind]}D + if(s.before rlike r'{CONTEXT_FOR}', {CONTEXT_GAIN}D, 0D)"
+        f" - if(s.before rlike r'{CONTEXT_AGAINST}', {CONTEXT_GAIN}D, 0D)"
     )
     return (
         f"transform(filter({kind}, s -> {CHECKS[kind]}), s -> named_struct('kind', '{kind}', 'start', s.start, "
