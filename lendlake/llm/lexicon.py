@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.sources.store import checkpoint_dir
+from lendlake.sources.store import checkpoint_dir, materialize
 
 LEXICON_WORDS = 65_536
 LEXICON_BYTES = 48  # longest word in the lexicon
@@ -212,7 +212,8 @@ def frequent_words(texts: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
 
     counts = texts.mapInArrow(count, "word string, n long").where(F.octet_length("word") <= LEXICON_BYTES)
     top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(words)
-    return [r["word"] for r in top.select("word").collect()]
+    # Written first: executors merge the lists of all tasks, and only the final one comes here.
+    return [r["word"] for r in materialize(top.select("word")).collect()]
 
 
 def share_file(spark: SparkSession, content: np.ndarray) -> str:
