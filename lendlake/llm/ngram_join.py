@@ -281,12 +281,16 @@ def _candidates(docs: DataFrame, profiles: DataFrame, counts: np.ndarray, words:
 
 def _verified(docs: DataFrame, profiles: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect just the classes which links of full similarity connect."""
+    # One row speaks for each class; its digest tells it from others without an identifier.
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")
     members = materialize(
-        profiles.groupBy("class").agg(F.min("doc_id").alias("doc_id"))
+        profiles.groupBy("class").agg(first).select("class", "first.doc_id", "first.digest")
         .join(families.select(F.col("node").alias("class"), F.col("component").alias("family")), "class")
         .selectExpr("*", "count(*) over (partition by family) as total")
     )
-    texts = docs.join(small_side(members), docs["doc_id"].eqNullSafe(members["doc_id"]))
+    digest = F.unhex(F.sha2(F.coalesce(docs["text"], F.lit("")), 256))
+    same = docs["doc_id"].eqNullSafe(members["doc_id"]) & (digest == members["digest"])
+    texts = docs.join(small_side(members), same)
 
     def verify(batches):
         shingler, links = Shingler(words), _Links()
