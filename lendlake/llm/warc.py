@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 from lendlake.sources.store import checkpoint_dir
 
 RECORDS_PER_FILE = 2_000
+FILE_BYTES = 128 << 20  # payload in one archive, on average
+BATCH_BYTES = 16 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = (
     "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
@@ -80,21 +84,21 @@ def write_archives(resolved: DataFrame, path: str, captured_at: str = "2025-12-3
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"), F.lit("\r\n\r\n"), block,
     )
+    size = resolved.agg(F.avg(F.when(revisit, 0).otherwise(F.col("payload_bytes")))).first()[0] or 0
     resolved.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option(
-        "maxRecordsPerFile", RECORDS_PER_FILE
+        "maxRecordsPerFile", max(1, min(RECORDS_PER_FILE, int(FILE_BYTES / (size + 1))))
     ).option("compression", "gzip").text(path)
 
 
-def parse_archive(content: bytes) -> Iterator[dict]:
-    """The records of one unpacked WARC file, each found by the length that its header states."""
-    at = 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        lines = content[at:end].decode("utf-8").split("\r\n")
-        headers = dict(line.split(": ", 1) for line in lines[1:])
-        start, length = end + 4, int(headers["Content-Length"])
-        http, _, payload = content[start : start + length].partition(b"\r\n\r\n")
-        at = start + length + 4
+def parse_archive(file: BinaryIO) -> Iterator[dict]:
+    """The records of one unpacked WARC file, read one after the other by the length that their headers state."""
+    while file.readline():
+        headers = {}
+        while line := file.readline().rstrip(b"\r\n"):
+            name, value = line.decode("utf-8").split(": ", 1)
+            headers[name] = value
+        http, _, payload = file.read(int(headers["Content-Length"])).partition(b"\r\n\r\n")
+        file.read(4)
         number = lambda name: (m := re.search(r"urn:page:(-?\d+)", headers.get(name, ""))) and int(m[1])
         revisit = headers["WARC-Type"] == "revisit"
         digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
@@ -120,12 +124,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                             ("payload_digest", pa.string()), ("payload", pa.string())])
         for batch in batches:
             for content in batch.column(0):
-                held = []
-                for record in parse_archive(gzip.decompress(content.as_py())):
+                held, size = [], 0
+                for record in parse_archive(gzip.open(io.BytesIO(content.as_py()))):
                     held.append(record)
-                    if len(held) == 500:
+                    size += len(record["payload"] or "") + 1000
+                    if size > BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(held, schema)
-                        held = []
+                        held, size = [], 0
                 yield pa.RecordBatch.from_pylist(held, schema)
 
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("content")
