@@ -14,6 +14,7 @@ import os
 import unicodedata
 import uuid
 from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -184,8 +185,25 @@ class Transducer:
             lines[active] = np.where(known, lines[active] + self.skips[arc], -1)
         return np.where((lines >= 0) & (self.ends[at] == 1), lines, -1)
 
-    def tokens(self, line: int) -> np.ndarray:
-        return self.ids[self.starts[line] : self.starts[line + 1]]
+
+class IdTable:
+    """Lists of token ids in one array, taken by their numbers many at a time."""
+
+    def __init__(self) -> None:
+        self.ids = self.starts = self.lengths = np.empty(0, np.int64)
+
+    def add(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Append lists of the given ``lengths``, which lie one after the other in ``ids``."""
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, ids])
+
+    def take(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``lists`` one after the other, and the length of each list."""
+        lengths = self.lengths[lists]
+        ends = np.cumsum(lengths)
+        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[lists] - ends + lengths, lengths)
+        return self.ids[places], lengths
 
 
 def frequent_words(texts: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
@@ -244,22 +262,26 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
 
     def encode_batches(batches):
         merges = WordMerges(content.value)
-        lexicon = Transducer(np.memmap(SparkFiles.get(name), dtype=np.int64, mode="r"))
+        lexicon = Transducer(np.asarray(np.memmap(SparkFiles.get(name), dtype=np.int64, mode="r")))
         special = regex.compile("(" + "|".join(map(regex.escape, merges.special)) + ")")
         codes: dict[str, int] = {}
-        table: list[np.ndarray] = []
+        table = IdTable()
 
         def learn(words: list[str]) -> None:
             split = [pieces(w) for w in words]
-            distinct = list({p for s in split for p in s})
-            raw = [p.encode() for p in distinct]
+            index = {p: i for i, p in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+            raw = [p.encode() for p in index]
             lines = lexicon.lines(raw)
-            unseen = [r for r, line in zip(raw, lines) if line < 0]
-            merged = iter(merges.encode_words(unseen))
-            ids = {p: lexicon.tokens(n) if n >= 0 else next(merged) for p, n in zip(distinct, lines.tolist())}
-            for word, parts in zip(words, split):
-                codes[word] = len(table)
-                table.append(ids[parts[0]] if len(parts) == 1 else np.concatenate([[], *(ids[p] for p in parts)]))
+            known = IdTable()
+            known.add(lexicon.ids, np.diff(lexicon.starts))
+            unseen = merges.encode_words([r for r, line in zip(raw, lines) if line < 0])
+            known.add(np.concatenate([np.empty(0, np.int64), *unseen]), np.array([len(u) for u in unseen], np.int64))
+            lines[lines < 0] = len(lexicon.starts) - 1 + np.arange(len(unseen))
+            parts = np.fromiter((index[p] for s in split for p in s), np.int64)
+            ids, lengths = known.take(lines[parts])
+            of_word = np.repeat(np.arange(len(words)), [len(s) for s in split])
+            codes.update(zip(words, range(len(table.starts), len(table.starts) + len(words))))
+            table.add(ids, np.bincount(of_word, lengths, minlength=len(words)).astype(np.int64))
 
         def words_of(text: str) -> list[str]:
             if "<|" in text and special.search(text):
@@ -273,20 +295,19 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 texts = [words_of(t.as_py() or "") for t in part.column(1)]
+                words = list(chain.from_iterable(texts))
                 if len(codes) > CACHED_WORDS:
                     codes.clear()
-                    table.clear()
+                    table = IdTable()
                 if not codes:
-                    for token, i in merges.special.items():
-                        codes[token] = len(table)
-                        table.append(np.array([i]))
-                new = set().union(*texts) - codes.keys()
+                    codes.update(zip(merges.special, range(len(merges.special))))
+                    table.add(np.array(list(merges.special.values()), np.int64), np.ones(len(merges.special), np.int64))
+                new = set(words) - codes.keys()
                 if new:
                     learn(list(new))
-                ids = [[table[c] for c in map(codes.__getitem__, words)] for words in texts]
-                flat = [np.concatenate(x) if x else np.empty(0) for x in ids]
-                ends = np.cumsum([0, *map(len, flat)])
-                values = pa.array(np.concatenate(flat).astype(np.int32))
+                flat, lengths = table.take(np.fromiter(map(codes.__getitem__, words), np.int64, len(words)))
+                ends = np.cumsum(np.r_[0, lengths])[np.cumsum([0, *map(len, texts)])]
+                values = pa.array(flat.astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)],
                     ["doc_id", "ids"],
