@@ -27,7 +27,7 @@ from lendlake.sources.store import checkpoint_dir, materialize
 
 LEXICON_WORDS = 65_536
 LEXICON_BYTES = 48  # longest word in the lexicon
-CACHED_WORDS = 500_000  # words that a task remembers before it starts anew
+CACHED_WORDS = 250_000  # words that a task remembers before it starts anew
 LONG_WORD = 64
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 NO_RANK = np.iinfo(np.int32).max
@@ -190,13 +190,13 @@ class IdTable:
     """Lists of token ids in one array, taken by their numbers many at a time."""
 
     def __init__(self) -> None:
-        self.ids = self.starts = self.lengths = np.empty(0, np.int64)
+        self.ids, self.starts, self.lengths = (np.empty(0, t) for t in (np.int32, np.int64, np.int64))
 
     def add(self, ids: np.ndarray, lengths: np.ndarray) -> None:
         """Append lists of the given ``lengths``, which lie one after the other in ``ids``."""
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, ids])
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
 
     def take(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``lists`` one after the other, and the length of each list."""
@@ -292,8 +292,8 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
             return text.split()
 
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), 250):
+                part = batch.slice(at, 250)
                 texts = [words_of(t.as_py() or "") for t in part.column(1)]
                 words = list(chain.from_iterable(texts))
                 if len(codes) > CACHED_WORDS:
@@ -307,7 +307,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
                     learn(list(new))
                 flat, lengths = table.take(np.fromiter(map(codes.__getitem__, words), np.int64, len(words)))
                 ends = np.cumsum(np.r_[0, lengths])[np.cumsum([0, *map(len, texts)])]
-                values = pa.array(flat.astype(np.int32))
+                values = pa.array(flat)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)],
                     ["doc_id", "ids"],
