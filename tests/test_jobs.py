@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from lendlake.operators import desk, maintenance
-from lendlake.plans import jobs
+from lendlake.operators import desk, maintenance, restore
+from lendlake.operators.clean_load import REFERENCES
+from lendlake.plans import jobs, lending_days
 from lendlake.sources.store import read_current
 from lendlake.sources.tables import LOANS, load_current_db, load_db
 
@@ -23,7 +25,7 @@ def test_replay_by_day_resumes_and_equals_one_pass(spark, scratch_dir):
     rest = jobs.run_replay_by_day(db, scratch_dir)
     assert rest and not set(rest) & set(first)
     assert jobs.run_replay_by_day(db, scratch_dir) == []
-    got = jobs.replay_decisions(spark, scratch_dir).select("request_id", "decision", "loan_id", "stock_after")
+    got = lending_days.decisions_so_far(db, scratch_dir).select("request_id", "decision", "loan_id", "stock_after")
     want = desk.decide_requests(db, db.desk_requests).decisions.select(
         "request_id", "decision", "loan_id", "stock_after"
     )
@@ -149,3 +151,37 @@ def test_settings_hold_any_long(spark):
     rows = spark.createDataFrame([("9223372036854775807",), ("9223372036854775808",), ("\t",)], "v string")
     got = rows.select(whole_number(rows.v).alias("n"), blank(rows.v).alias("b")).collect()
     assert [(r.n, r.b) for r in got] == [(9223372036854775807, False), (None, False), (None, True)]
+
+
+def test_clean_load_leaves_no_dangling_reference(spark, scratch_dir):
+    db = load_db(spark, data_dir("odd"))
+    rejected = jobs.run_load_clean_database(db, scratch_dir)
+    assert {r.cause for r in rejected.select("cause").distinct().collect()} == {"own", "parent"}
+    clean = {t: read_current(spark, scratch_dir, t) for t in REFERENCES}
+    for table, references in REFERENCES.items():
+        ids = clean[table].select("id").distinct().count()
+        assert ids == clean[table].count()
+        gone = rejected.where(F.col("table_name") == table).count()
+        assert ids + gone == getattr(db, table).select("id").distinct().count()
+        assert read_current(spark, scratch_dir, f"{table}_quarantine").select("id").distinct().count() == gone
+        for column, parent in references.items():
+            known = clean[parent].select(F.col("id").alias(column))
+            assert clean[table].where(F.col(column).isNotNull()).join(known, column, "left_anti").count() == 0
+
+
+def test_restore_writes_tables_and_an_audit_row(spark, scratch_dir):
+    db = load_db(spark, data_dir("odd"))
+    snapshot = jobs.run_restore_last_snapshot(db, "2025-12-01 00:00:00", AS_OF, scratch_dir)
+    wanted = restore.restore_last_snapshot(db, "2025-12-01 00:00:00").records.where("table_name = 'products'")
+    now = load_current_db(spark, data_dir("odd"), scratch_dir)
+    today = {r.id: r.asDict() for r in db.products.collect()}
+    fields = {r.record_id: json.loads(r.fields) if r.fields else today.get(r.record_id) for r in wanted.collect()}
+    fields = {i: f for i, f in fields.items() if f}
+    rows = {r.id: r for r in now.products.collect()}
+    assert rows.keys() == fields.keys()
+    for i, f in fields.items():
+        flag = None if f["is_active"] is None else bool(f["is_active"])
+        assert (rows[i].name, rows[i].stock, rows[i].is_active) == (f["name"], f["stock"], flag)
+    entry = now.audit_log.orderBy(F.desc("id")).first()
+    assert (entry.table_name, entry.record_id, entry.action) == ("system", snapshot, "RESTORE_BACKUP")
+    assert jobs.run_restore_last_snapshot(db, "2000-01-01 00:00:00", AS_OF, scratch_dir) is None
