@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.calc import TimeLike, to_date, to_datetime
 from lendlake.operators import (
-    clean_load, desk, lookups, maintenance, quality, records, registration, reports, restore, snapshots,
+    accounts, clean_load, desk, lookups, maintenance, pickups, quality, records, registration, reports, restore, snapshots,
 )
 from lendlake.operators.desk_changes import product_updates, update_alerts
 from lendlake.plans.lending_days import run_day, run_lending_days
@@ -67,6 +67,30 @@ def run_expire_reservations(db: Db, as_of: TimeLike, out_root: str, hours: int =
     return write_version(maintenance.expired_reservations_image(db, as_of, hours), out_root, "reservations")
 
 
+def run_confirm_reservations(db: Db, as_of: TimeLike, out_root: str, hours: int = 24) -> DataFrame:
+    """Decide the pending reservations and tell the users of confirmed ones; both tables change in one commit."""
+    result = pickups.confirmation_outputs(db, as_of, hours)
+    commit = Commit(out_root, f"reservations-{to_datetime(as_of):%Y%m%dT%H%M%S}")
+    replace_rows(result.reservations, out_root, "reservations", ["id"], db.reservations, commit)
+    append_rows(result.notifications, out_root, "notifications", commit=commit)
+    commit.finish(db.users.sparkSession)
+    return result.decisions
+
+
+def run_merge_duplicate_users(db: Db, out_root: str) -> DataFrame:
+    """Merge the accounts of each person and move their records to the one that stays, all in one commit."""
+    people = materialize(accounts.merge_duplicate_users(db))
+    merged = people.where("user_id <> kept_id").select("user_id", "kept_id")
+    commit = Commit(out_root, "merged-users")
+    gone = merged.select(F.col("user_id").alias("id"))
+    write_version(db.users.join(gone, "id", "left_anti").select(*db.users.columns), out_root, "users", commit=commit)
+    for table, columns in accounts.USER_REFERENCES.items():
+        rows = getattr(db, table)
+        replace_rows(accounts.moved_rows(rows, columns, merged), out_root, table, ["id"], rows, commit)
+    commit.finish(db.users.sparkSession)
+    return people
+
+
 def run_overdue_sweep(db: Db, as_of: TimeLike, out_root: str) -> DataFrame:
     """Mark past-due active loans overdue; append a notification and a history row for each."""
     result = maintenance.overdue_sweep_outputs(db, as_of)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.calc import to_date
 from lendlake.operators import (
-    clean_load, desk, desk_changes, loan_book, lookups, maintenance, quality, records, reports, restore, snapshots,
+    accounts, clean_load, desk, desk_changes, lateness, loan_book, lookups, maintenance, pickups, quality, records, reports,
+    restore, snapshots, timelines,
 )
 from lendlake.plans import jobs, lending_days
 from lendlake.sources.store import checkpoint_dir
@@ -54,6 +55,7 @@ PARAMS = {
     "rotate_as_of": "2025-12-26 18:00:00",
     "restore_before": "2025-12-01 00:00:00",
 }
+LEARN_BEFORE = "2025-10-01 00:00:00"
 
 
 def _db(spark: SparkSession, path: str, *names: str):
@@ -420,6 +422,33 @@ def run_lending_week(spark: SparkSession, path: str) -> DataFrame:
     return lending_days.loan_changes_so_far(db, folder)
 
 
+# ---- Timelines, reservations and accounts ---------------------------------------------
+
+
+def check_loan_histories(spark: SparkSession, path: str) -> DataFrame:
+    return timelines.check_loan_histories(_db(spark, path, "loan_history", "loans"))
+
+
+def sold_out_periods(spark: SparkSession, path: str) -> DataFrame:
+    return timelines.sold_out_periods(_db(spark, path, "incremental_backup", "reservations"))
+
+
+def penalty_periods(spark: SparkSession, path: str) -> DataFrame:
+    return timelines.penalty_periods(_db(spark, path, "loans", "settings"))
+
+
+def confirm_reservations(spark: SparkSession, path: str) -> DataFrame:
+    return pickups.confirm_reservations(_db(spark, path, "reservations", "products", "users"), AS_OF)
+
+
+def merge_duplicate_users(spark: SparkSession, path: str) -> DataFrame:
+    return accounts.merge_duplicate_users(_db(spark, path, "users", "loans"))
+
+
+def predict_late_returns(spark: SparkSession, path: str) -> DataFrame:
+    return lateness.predict_late_returns(_db(spark, path, "loans", "users", "products"), AS_OF, LEARN_BEFORE)
+
+
 # ---- Stream jobs, evaluated over the tables as they are now ---------------------------
 # The streaming runs (lendlake.streaming) give the same rows once caught up.
 
