@@ -2,12 +2,14 @@
 
 Assignments to names such as ``password``, access keys and long hexadecimal
 numbers are found by their form. Any other long string is put through a battery
-of tests against the hypothesis that it is ordinary writing, for the smallest
-alphabet that its characters fit: letters of ordinary writing repeat
-(chi-squared uniformity), seldom change between small letters, capitals and digits
-(runs, in which the separators of paths and slugs do not count), and count up or down in made-up samples (serial correlation). Over the whole
-corpus the share of false discoveries is then held at a set level, where longer strings get
-more of it since the tests tell more about them.
+of tests of randomness over the smallest alphabet that its characters fit:
+uniform use of the alphabet (chi-squared), runs above and below the median, and
+serial correlation. What fails them is no secret, such as alphabets and repeated
+patterns. What passes is a secret if ordinary writing would hardly look so random:
+its letters repeat, and it seldom changes between small letters, capitals and
+digits (the separators of paths and slugs do not count). Over the whole corpus the
+share of false discoveries is held at a set level, where longer strings get more
+of it since the tests tell more about them.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ CHANGES = 0.15  # share of neighbours in ordinary names that change between the
 STANDARD_LENGTH = 32
 FILLER = re.compile(r"(.)\1{7,}")  # padding and drawn lines, part of neither words nor keys
 WINDOW = 128  # in longer stretches the counts of ordinary writing stray too far from their means
+NOT_RANDOM = 1e-5  # a random string fails the battery this seldom
+STRETCH = 48  # characters that the battery judges at once; over more, a key that is repeated looks like a pattern
 LEAST_CHANCE = 1e-40  # smaller ones are not told apart
 ALPHABETS = (  # encodings by size of alphabet
     (16, re.compile(r"[0-9a-f]+|[0-9A-F]+")),
@@ -73,23 +77,49 @@ def chance_of_writing(found: str) -> float:
     return least
 
 
+def _joined(chances: list[float]) -> float:
+    """Fisher's method: the chance that independent tests together give so small ``chances``."""
+    total = -sum(math.log(max(chance, 1e-300)) for chance in chances)
+    return min(1.0, math.exp(-total) * sum(total**i / math.factorial(i) for i in range(len(chances))))
+
+
+def chance_of_random(codes: np.ndarray, size: int) -> float:
+    """How likely characters drawn at random from an alphabet of ``size`` are as uneven or as ordered as ``codes``."""
+    n, free = len(codes), size - 1
+    counts = np.bincount(codes)
+    squared = size / n * float((counts * counts).sum()) - n
+    # Wilson and Hilferty's normal form of chi-squared
+    uneven = ((squared / free) ** (1 / 3) - 1 + 2 / (9 * free)) / math.sqrt(2 / (9 * free))
+    above = codes > np.median(codes)
+    high = int(above.sum())
+    expected = 1 + 2 * high * (n - high) / n
+    spread = math.sqrt(max((expected - 1) * (expected - 2) / (n - 1), 1e-9))
+    runs = (1 + int((above[1:] != above[:-1]).sum()) - expected) / spread
+    with np.errstate(invalid="ignore", divide="ignore"):
+        serial = float(np.corrcoef(codes[1:], codes[:-1])[0, 1]) * math.sqrt(n)
+    if math.isnan(serial):
+        return 0.0  # all characters but the first or last are equal
+    two_sided = [math.erfc(abs(z) / math.sqrt(2)) for z in (runs, serial)]
+    return _joined([math.erfc(uneven / math.sqrt(2)) / 2, *two_sided])
+
+
 def _chance_of_window(found: str) -> float:
     n = len(found)
     size = next(size for size, form in ALPHABETS if form.fullmatch(found))
-    codes = np.frombuffer(found.encode(), dtype=np.uint8).astype(float)
-    if n < 8 or codes.std() == 0:
+    codes = np.frombuffer(found.encode(), dtype=np.uint8).astype(int)
+    if n < 8:
         return 1.0
-    counts = np.bincount(codes.astype(int))
+    counts = np.bincount(codes)
     repeats = int((counts * (counts - 1)).sum() // 2)
-    # A surplus of repeats over the uniform alphabet is what chi-squared measures.
-    uniform = _poisson_at_most(repeats, max(REPEATS, 1.5 / size) * n * (n - 1) / 2)
+    repeated = _poisson_at_most(repeats, max(REPEATS, 1.5 / size) * n * (n - 1) / 2)
     kinds = ["a" if c.islower() else "A" if c.isupper() else "0" for c in found if c.isalnum()]
-    runs = _binomial_at_least(sum(a != b for a, b in zip(kinds, kinds[1:])), max(0, len(kinds) - 1), CHANGES)
-    steps = np.diff(codes)
-    if np.mean(np.abs(steps) <= 1) > 0.3 or abs(np.corrcoef(codes[1:], codes[:-1])[0, 1] * math.sqrt(n)) > 4:
-        return 1.0  # counts up or down, or repeats itself
-    joined = uniform * runs
-    return joined * (1 - math.log(joined)) if joined > 0 else 0.0  # Fisher's method for two tests
+    changed = _binomial_at_least(sum(a != b for a, b in zip(kinds, kinds[1:])), max(0, len(kinds) - 1), CHANGES)
+    chance = _joined([repeated, changed])
+    if chance > 0.01:
+        return chance
+    starts = [*range(0, n - STRETCH, STRETCH), max(0, n - STRETCH)]
+    passed = any(chance_of_random(codes[at : at + STRETCH], size) >= NOT_RANDOM for at in starts)
+    return chance if passed else 1.0
 
 
 def scan(text: str) -> list[tuple[str, int, int, float]]:
