@@ -192,3 +192,20 @@ def test_batches_read_only_the_buckets_they_touch(spark, scratch_dir):
     assert highest_id(spark, scratch_dir, "t", before=2) == 5_000_001
     assert highest_id(spark, scratch_dir, "t", before=3) == 5_000_002
     assert highest_id(spark, scratch_dir, "none", before=3) == 0
+
+
+def _sold_out(spark, n: int):
+    """``n`` products that sell out, 50 admins and a student, each table in one partition; all made up for the test."""
+    changes = spark.range(n, numPartitions=1).selectExpr(
+        "id as change_id", "'Mesa' as name", "3L as old_stock", "0L as new_stock", "timestamp'2026-01-01' as changed_at")
+    users = spark.range(51, numPartitions=1).selectExpr("id", "if(id = 7, 'student', 'admin') as role")
+    settings = spark.createDataFrame([("low_stock_threshold", "5", "integer")],
+                                     "setting_key string, setting_value string, setting_type string")
+    return changes, settings, users
+
+
+def test_alerts_of_one_partition_are_written_by_many_tasks(spark):
+    found = alerts.alert_admins(*_sold_out(spark, 40))
+    pairs = sorted((r.change_id, r.user_id) for r in found.collect())
+    assert pairs == [(c, u) for c in range(40) for u in range(51) if u != 7]
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
