@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators import desk, desk_changes
 from lendlake.plans import lending_days
-from lendlake.sources.tables import load_db, table_path
+from lendlake.sources.tables import Db, load_db, table_path
 
 from conftest import data_dir
 from desk_fold import CHANGE_COLUMNS, fold_week
@@ -88,3 +88,22 @@ def test_product_updates_chain(spark):
     }
     assert sorted((a.request_id, a.user_id) for a in alerts) == sorted((i, u) for i in wanted for u in admins)
     assert {a.type for a in alerts if a.new_stock > 0} == {"warning"}
+
+
+def _sold_out_updates(spark, n: int):
+    """Made-up updates in one partition: ``n`` requests that each take a product's last unit."""
+    return spark.range(n, numPartitions=1).selectExpr(
+        "id as request_id", "id + 1000 as product_id", "timestamp'2026-01-01' as changed_at", "1 as old_stock",
+        "0 as new_stock", "'Mesa' as name", "true as is_active")
+
+
+def _many_admins(spark, n: int) -> Db:
+    settings = spark.createDataFrame([("low_stock_threshold", "5", "integer")],
+                                     "setting_key string, setting_value string, setting_type string")
+    return Db(users=spark.range(n, numPartitions=1).selectExpr("id", "'admin' as role"), settings=settings)
+
+
+def test_alerts_of_decisions_from_one_task_are_made_by_many(spark):
+    found = desk_changes.update_alerts(_many_admins(spark, 30), _sold_out_updates(spark, 40))
+    assert sorted((r.request_id, r.user_id) for r in found.collect()) == [(i, u) for i in range(40) for u in range(30)]
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
