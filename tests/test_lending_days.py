@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators import desk, desk_changes
 from lendlake.plans import lending_days
+from lendlake.sources.store import append_rows, read_current
 from lendlake.sources.tables import Db, load_db, table_path
 
 from conftest import data_dir
@@ -107,3 +109,14 @@ def test_alerts_of_decisions_from_one_task_are_made_by_many(spark):
     found = desk_changes.update_alerts(_many_admins(spark, 30), _sold_out_updates(spark, 40))
     assert sorted((r.request_id, r.user_id) for r in found.collect()) == [(i, u) for i in range(40) for u in range(30)]
     assert found.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_notifications_continue_ids_in_order_and_take_little_room(spark, scratch_dir):
+    admins, requests = 2500, 40
+    notes, last = desk_changes.numbered_update_alerts(_many_admins(spark, admins), _sold_out_updates(spark, requests), 7)
+    path = append_rows(notes, scratch_dir, "notifications", first=8)
+    rows = read_current(spark, scratch_dir, "notifications").orderBy("id").select("id", "related_id", "user_id").collect()
+    pairs = [(1000 + i, u) for i in range(requests) for u in range(admins)]
+    assert [tuple(r) for r in rows] == [(8 + n, *pair) for n, pair in enumerate(pairs)]
+    assert last == 7 + len(pairs)
+    assert sum(f.stat().st_size for f in Path(path).glob("*.parquet")) < len(pairs)
