@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators import desk, desk_changes
 from lendlake.plans import lending_days
-from lendlake.sources.store import append_rows, read_current
+from lendlake.sources.store import Commit, append_rows, last_id, read_current
 from lendlake.sources.tables import Db, load_db, table_path
 
 from conftest import data_dir
@@ -120,3 +120,12 @@ def test_notifications_continue_ids_in_order_and_take_little_room(spark, scratch
     assert [tuple(r) for r in rows] == [(8 + n, *pair) for n, pair in enumerate(pairs)]
     assert last == 7 + len(pairs)
     assert sum(f.stat().st_size for f in Path(path).glob("*.parquet")) < len(pairs)
+
+
+def test_last_id_reads_only_rows_added_last(spark, scratch_dir):
+    base = spark.range(1, 5)
+    assert last_id(spark, scratch_dir, "notes", None) == 0
+    assert last_id(spark, scratch_dir, "notes", base) == 4
+    append_rows(spark.range(5, 9), scratch_dir, "notes")
+    append_rows(spark.range(9, 12), scratch_dir, "notes", commit=Commit(scratch_dir, "unfinished"))
+    assert last_id(spark, scratch_dir, "notes", None) == 8
