@@ -15,11 +15,12 @@ pairwise.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm.components import connected_components, small_side
@@ -33,6 +34,8 @@ LONGEST_EXTRA = 4
 VERIFY_COST = 8.0  # of a candidate, in looked-up shingles
 SEARCH_BLOCK = 4_096
 VERIFY_BLOCK = 1_024
+VERIFY_SHINGLES = 2_048  # of a text; longer ones take the room of several
+COMPARED_AT_ONCE = 256
 
 _RNG = np.random.default_rng(7)
 BYTE_CODES = _RNG.integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -117,6 +120,10 @@ class _Links:
             self.parent[a] = b
             self.new.append((x, y))
 
+    def add_all(self, pairs: Iterable[tuple[bytes, bytes]]) -> None:
+        for x, y in pairs:
+            self.add(x, y)
+
     def take(self) -> pa.RecordBatch:
         new, self.new = self.new, []
         return pa.RecordBatch.from_arrays([pa.array([p[k] for p in new], pa.binary()) for k in (0, 1)], ["a", "b"])
@@ -137,12 +144,10 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
         yield rest, np.array([0, len(rest)])
 
 
-def _in_cells(rows: DataFrame, key: str, total: str, block: int) -> DataFrame:
-    """Cut each group of ``key`` into blocks, and send every two of them, and each with itself, to one cell."""
-    blocks = F.ceil(F.col(total) / block).cast("int")
-    own = F.pmod(F.xxhash64("class"), blocks).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), blocks - 1), lambda j: F.struct(
-        F.col(key), F.least(own, j).alias("low"), F.greatest(own, j).alias("high")))
+def _in_cells(rows: DataFrame, key: str, block: Column, first: Column, last: Column) -> DataFrame:
+    """Send each row of a group of ``key``, which is in ``block``, to the cells where it meets blocks ``first`` to ``last``."""
+    cells = F.transform(F.sequence(first, last), lambda j: F.struct(
+        F.col(key), F.least(block, j).alias("low"), F.greatest(block, j).alias("high")))
     return rows.select("*", F.explode(cells).alias("of")).withColumn("cell", F.xxhash64("of")).repartition("cell").sortWithinPartitions("cell")
 
 
@@ -275,46 +280,104 @@ def _candidates(docs: DataFrame, profiles: DataFrame, counts: np.ndarray, words:
                 yield links.take()
         yield links.take()
 
-    cells = _in_cells(postings.join(classes, "class"), "shingle", "total", SEARCH_BLOCK)
+    blocks = F.ceil(F.col("total") / SEARCH_BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("class"), blocks).cast("int")
+    cells = _in_cells(postings.join(classes, "class"), "shingle", own, F.lit(0), blocks - 1)
     return cells.select("cell", "class", "n", "least", "prefix", "histogram").mapInArrow(search, "a binary, b binary")
 
 
+def _numbered(sets: list[np.ndarray]) -> tuple[list[np.ndarray], int]:
+    """The members that at least two of ``sets`` hold, as numbers from 0, and how many numbers there are."""
+    every = np.concatenate(sets)
+    every.sort()
+    several = np.unique(every[1:][every[1:] == every[:-1]])
+    del every
+    numbers = []
+    for members in sets:
+        places = np.searchsorted(several, members).astype(np.int32)
+        inside = places < len(several)
+        inside[inside] = several[places[inside]] == members[inside]
+        numbers.append(places[inside])
+    return numbers, len(several)
+
+
+def similar_sets(sets: dict[bytes, np.ndarray], percent: int,
+                 root: Callable[[bytes], bytes] = lambda name: name) -> Iterator[tuple[bytes, bytes]]:
+    """Pairs of similar ``sets`` that connect all which such pairs connect; those with one ``root`` are connected already.
+
+    Each set is compared with all others of similar size at once.
+    """
+    names = sorted(sets, key=lambda c: len(sets[c]))
+    if len(names) < 2:
+        return
+    sizes = np.array([len(sets[c]) for c in names])
+    histograms = np.frombuffer(b"".join(_histogram(sets[c]) for c in names), np.uint8)
+    histograms = histograms.reshape(len(names), -1).astype(np.int16)
+    _, group = np.unique([root(c) for c in names], return_inverse=True)
+    members, most = _numbered([sets[c] for c in names])
+    own = np.zeros(most, dtype=bool)
+    for i, name in enumerate(names[:-1]):
+        end = np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")
+        if (group[i + 1 : end] == group[i]).all():
+            continue
+        others = _similar(sizes[:end], histograms[:end], i, percent)
+        others = others[group[others] != group[i]]
+        own[members[i]] = True
+        for start in range(0, len(others), COMPARED_AT_ONCE):
+            some = others[start : start + COMPARED_AT_ONCE]
+            shared = np.cumsum(np.r_[0, own[np.concatenate([members[j] for j in some])]])
+            both = np.diff(shared[np.cumsum([0, *(len(members[j]) for j in some)])])
+            for j in some[100 * both >= percent * (sizes[i] + sizes[some] - both)].tolist():
+                if group[j] != group[i]:
+                    group[group == group[j]] = group[i]
+                    yield name, names[j]
+        own[members[i]] = False
+
+
+def _in_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Cut each family into blocks by set size; ``first`` to ``last`` hold all sets similar in size to a row's.
+
+    Long texts count for more, so a block has at most VERIFY_BLOCK texts, and fewer long ones.
+    """
+    reach = math.log(100 / percent) + 1e-6
+    room = f"greatest(n, {VERIFY_SHINGLES})"
+    up_to = f"sum({room}) over (partition by family order by ln(n) range between unbounded preceding and {reach:.9f}D"
+    before = f"sum({room}) over (partition by family order by n, class rows between unbounded preceding and current row)"
+    places = {"block": before, "first": f"coalesce({up_to} preceding), 0)", "last": f"{up_to} following)"}
+    return members.selectExpr(
+        "*", *[f"cast({place} div {VERIFY_BLOCK * VERIFY_SHINGLES} as int) as {name}" for name, place in places.items()])
+
+
 def _verified(docs: DataFrame, profiles: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect just the classes which links of full similarity connect."""
     # One row speaks for each class; its digest tells it from others without an identifier.
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")
-    members = materialize(
-        profiles.groupBy("class").agg(first).select("class", "first.doc_id", "first.digest")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest", "n")).alias("first")
+    members = (
+        profiles.groupBy("class").agg(first).select("class", "first.doc_id", "first.digest", "first.n")
         .join(families.select(F.col("node").alias("class"), F.col("component").alias("family")), "class")
-        .selectExpr("*", "count(*) over (partition by family) as total")
     )
+    members = materialize(_in_blocks(members, percent))
     digest = F.unhex(F.sha2(F.coalesce(docs["text"], F.lit("")), 256))
     same = docs["doc_id"].eqNullSafe(members["doc_id"]) & (digest == members["digest"])
     texts = docs.join(small_side(members), same)
 
     def verify(batches):
-        shingler, links = Shingler(words), _Links()
-        cells = (batch.slice(a, b - a) for batch, starts in _groups(batches) for a, b in zip(starts, starts[1:]))
-        for cell in cells:
-            sets = {}
-            for name, text in zip(cell.column("class").to_pylist(), cell.column("text")):
+        shingler, links, cell, sets = Shingler(words), _Links(), None, {}
+        for batch in batches:
+            columns = batch.column("cell").to_pylist(), batch.column("class").to_pylist(), batch.column("text")
+            for of, name, text in zip(*columns):
+                if of != cell:
+                    links.add_all(similar_sets(sets, percent, links.root))
+                    yield links.take()
+                    cell, sets = of, {}
                 shingles = shingler(text.as_py() or "")
                 if _name(shingles) == name:  # an identifier may occur on other texts too
                     sets[name] = shingles
-            names = sorted(sets, key=lambda c: len(sets[c]))
-            sizes = np.array([len(sets[c]) for c in names])
-            histograms = np.frombuffer(b"".join(_histogram(sets[c]) for c in names), np.uint8)
-            histograms = histograms.reshape(len(names), -1).astype(np.int16)
-            for i, name in enumerate(names[:-1]):
-                end = np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")
-                for j in _similar(sizes[:end], histograms[:end], i, percent).tolist():
-                    if links.root(name) != links.root(names[j]):
-                        both = len(np.intersect1d(sets[name], sets[names[j]], assume_unique=True))
-                        if 100 * both >= percent * (sizes[i] + sizes[j] - both):
-                            links.add(name, names[j])
-            yield links.take()
-
-    cells = _in_cells(texts.select("family", "class", "total", "text"), "family", "total", VERIFY_BLOCK)
+        links.add_all(similar_sets(sets, percent, links.root))
+        yield links.take()
+
+    cells = _in_cells(texts.select("family", "class", "block", "first", "last", "text"), "family",
+                      *map(F.col, ("block", "first", "last")))
     return cells.select("cell", "class", "text").mapInArrow(verify, "a binary, b binary")
 
 
