@@ -13,6 +13,7 @@ from lendlake.operators import desk, desk_changes
 from lendlake.plans import lending_days
 from lendlake.sources.store import Commit, append_rows, last_id, read_current
 from lendlake.sources.tables import Db, load_db, table_path
+from lendlake.streaming import alerts as stock_alerts
 
 from conftest import data_dir
 from desk_fold import CHANGE_COLUMNS, fold_week
@@ -122,6 +123,13 @@ def test_notifications_continue_ids_in_order_and_take_little_room(spark, scratch
     assert sum(f.stat().st_size for f in Path(path).glob("*.parquet")) < len(pairs)
 
 
+def test_notifications_of_few_updates_to_many_admins_are_made_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(stock_alerts, "ALERTS_PER_TASK", 10_000)
+    notes, _ = desk_changes.numbered_update_alerts(_many_admins(spark, 2500), _sold_out_updates(spark, 40), 0)
+    made = notes.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in made) == 100_000 and max(r["count"] for r in made) < 50_000
+
+
 def test_last_id_reads_only_rows_added_last(spark, scratch_dir):
     base = spark.range(1, 5)
     assert last_id(spark, scratch_dir, "notes", None) == 0
