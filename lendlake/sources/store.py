@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 _VERSION = re.compile(r"^v(\d{8})(?:-from-(\d+))?(?:-with-(\w+))?(?:-in-(\w+))?$")
 _COMMITS, _FILE_LISTS = "_commits", "_files"
 MOST_FILES = 2_000  # a table with more files than this is written anew as a whole
+ROWS_PER_FILE = 250_000  # of a table whose rows are replaced
 # Ids in order are stored as differences from row to row, which take next to no room.
 _IN_ORDER = {
     "parquet.writer.version": "v2", "parquet.enable.dictionary#id": "false",
@@ -186,8 +187,9 @@ def replace_rows(rows: DataFrame, root: str, table: str, keys: list[str], base:
     """Put ``rows`` in the place of those with their ``keys``, or add them where there are none.
 
     Only the files that hold such keys are read whole and written anew; the next version lists all others as they are.
-    ``base`` stands in for a table without a version. Rows are written in the order of their keys, so that later
-    changes to neighbouring keys touch few files.
+    ``base`` stands in for a table without a version. Rows that stay are written in the order in which they lie, without
+    a shuffle, and ``rows`` in the order of their keys. Files are small, so that later changes to neighbouring keys
+    touch little of the table.
     """
     spark = rows.sparkSession
     rows = materialize(rows)
@@ -208,7 +210,9 @@ def replace_rows(rows: DataFrame, root: str, table: str, keys: list[str], base:
         listed.write.mode("errorifexists").parquet(os.path.join(root, table, _FILE_LISTS, name))
         suffix = f"-with-{name}"
     path = _next_path(spark, root, table, suffix, commit)
-    upsert(old, rows, keys).repartitionByRange(*keys).write.mode("errorifexists").parquet(path)
+    changed = rows.repartitionByRange(*keys)
+    whole = changed if old is None else old.join(rows.select(*keys), keys, "left_anti").unionByName(changed)
+    whole.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
     return path
 
 

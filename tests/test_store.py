@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from lendlake.sources import store
 from lendlake.sources.store import Commit, append_rows, finished_commits, read_current, replace_rows, write_version
 
 
@@ -55,3 +56,19 @@ def test_a_commit_shows_all_tables_at_once(spark, scratch_dir):
     assert rows(read_current(spark, scratch_dir, "t")) == [(1, "b")]
     assert rows(read_current(spark, scratch_dir, "u")) == [(2, "a")]
     assert list(finished_commits(spark, scratch_dir).values()) == ["day-1"]
+
+
+def test_a_later_change_writes_little_of_a_table_anew(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_FILE", 100, raising=False)
+    base = spark.range(1000, numPartitions=1).selectExpr("id", "'old' as state")
+    change = spark.createDataFrame([(5, "new")], "id long, state string")
+    store.replace_rows(change, scratch_dir, "loans", ["id"], base=_stored(spark, base, scratch_dir))
+    path = store.replace_rows(change.selectExpr("id + 1 as id", "state"), scratch_dir, "loans", ["id"])
+    assert spark.read.parquet(path).count() <= 101
+    rows = {r.id: r.state for r in store.read_current(spark, scratch_dir, "loans").collect()}
+    assert rows == {i: "new" if i in (5, 6) else "old" for i in range(1000)}
+
+
+def _stored(spark, rows, folder):
+    rows.write.parquet(f"{folder}/base")
+    return spark.read.parquet(f"{folder}/base")
